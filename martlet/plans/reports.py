@@ -97,6 +97,17 @@ def _labelled(df: DataFrame) -> DataFrame:
     )
 
 
+def _join_cells(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of two report-cell tables on their labels; NULL labels (a NULL
+    platform) are a cell of their own and must match."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def _half_even(mean: Column) -> Column:
     return F.bround(mean, 0).cast("bigint")
 
@@ -167,7 +178,7 @@ class TrafficReport:
     def cells(self) -> DataFrame:
         """Every report cell with session counts, orders and revenue."""
         s, o = self.session_cells, self.order_cells
-        joined = s.join(o, list(CELL), "left")
+        joined = _join_cells(s, o, list(CELL))
         once = self.options.dedup_revenue or self.options.guest_orders
         revenue = F.coalesce("order_revenue", F.lit(0)) if once else F.col("revenue")
         return joined.select(
@@ -243,7 +254,7 @@ class TrafficReport:
     def daily_division_rollup(self) -> DataFrame:
         """All daily metrics per date, business type, platform and division, plus ALL."""
         totals = self.cells.filter(F.col("channel_group3") == TOTAL_CHANNEL).drop("channel_group3")
-        joined = totals.join(self.device_cells, list(GRAIN) + ["product_division"], "left")
+        joined = _join_cells(totals, self.device_cells, list(GRAIN) + ["product_division"])
         return self._finish(joined).select(*ROLLUP_COLUMNS)
 
     @cached_property
