@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ from martlet.sources.events import lookback_events, window_events
 
 # Report grain: date, business type (resolved) and platform; the country is constant.
 GRAIN = ("event_date", "biz_type", "platform")
-CUBE_KEY = GRAIN + ("product_division", "channel_group3", "session", "device")
+CUBE_KEY = GRAIN + ("product_division", "channel_group3", "session", "device", "order_id")
 
 SESSION_FLAGS = ("shopper", "bounce", "pdp", "atc", "cart", "checkout", "order")
 DEVICE_FLAGS = (
@@ -381,9 +382,26 @@ class EventFact:
     # -------------------------------------------------------- entity cube
     @cached_property
     def cube(self) -> DataFrame:
-        """One row per (grain, division, channel, session, device) of the fact rows,
-        with one flag per metric condition, summed revenue and weights, and the
-        longest measured duration; purchase history applied."""
+        """The entity cube, computed once and checkpointed to the shared folder.
+
+        Every report reads it several times (session, device and order counts,
+        active users, time spent); checkpointing also cuts the lineage, so a lost
+        executor never sends the reports back to the raw scan.  While it is
+        built, the narrowed window rows and the de-duplicated events (each read
+        by several branches of the plan) are kept in memory or on local disk.
+        """
+        kept = [self.base.persist(StorageLevel.MEMORY_AND_DISK), self.enriched.persist(StorageLevel.MEMORY_AND_DISK)]
+        try:
+            return self.cube_plan.checkpoint(eager=True)
+        finally:
+            for df in kept:
+                df.unpersist()
+
+    @cached_property
+    def cube_plan(self) -> DataFrame:
+        """One row per (grain, division, channel, session, device, order) of the fact
+        rows, with one flag per metric condition, summed revenue and weights, the
+        order's amount and the longest measured duration; purchase history applied."""
         r = self.rows
         purchase = F.col("lname").isin(*PURCHASE_EVENTS)
         engaged = F.col("engagement") == "1"
@@ -407,6 +425,7 @@ class EventFact:
             _any(purchase & (F.col("purchase_count") >= 2)).alias("buy_repeat"),
             F.max("timed").alias("timed"),
             F.sum(F.col("revenue") * F.col("mult")).alias("revenue"),
+            F.max("revenue").alias("order_revenue"),
             F.sum("mult").alias("weight"),
             F.max(F.col("ts") - F.col("min_ts")).alias("duration_micros"),
         )
@@ -435,18 +454,16 @@ class EventFact:
             returning.alias("returning_buyer"),
             (F.col("revenue") * copies).alias("revenue"),
             (F.col("weight") * copies).alias("weight"),
+            "order_revenue",
             "duration_micros",
         )
 
-    @cached_property
+    @property
     def order_cells(self) -> DataFrame:
-        """Distinct (grain, division, channel, order) of fact rows carrying an order,
-        with whether a purchase row carries it and the order's amount."""
+        """(grain, division, channel, order) of fact rows carrying an order, with
+        whether a purchase row carries it and the order's amount."""
         return (
-            self.rows.filter(F.col("order_id").isNotNull())
+            self.cube.filter(F.col("order_id").isNotNull())
             .groupBy(*GRAIN, "product_division", "channel_group3", "order_id")
-            .agg(
-                _any(F.col("lname").isin(*PURCHASE_EVENTS)).alias("is_purchase"),
-                F.max("revenue").alias("order_revenue"),
-            )
+            .agg(F.max("order").alias("is_purchase"), F.max("order_revenue").alias("order_revenue"))
         )
