@@ -9,6 +9,7 @@ A NULL input never passes a test.
 from __future__ import annotations
 
 from dataclasses import dataclass
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -222,11 +223,42 @@ LOGIN_PARAM_PATTERNS = (
 LOGIN_ACCOUNT_TYPE = "brand_account"
 
 
+def like_any_text(text: Column, pattern: str) -> Column:
+    """SQL LIKE (case-sensitive; `%` any text, `_` any one character) in linear time.
+
+    A pattern `%a%b%c%` holds when a, b and c occur in that order without
+    overlapping; taking the earliest occurrence of each piece in turn is enough,
+    so the test is a chain of `locate` calls instead of a backtracking regular
+    expression (parameter bags run to several KB).  Pieces holding `_` are
+    matched as unanchored regular expressions with a literal prefix.
+    """
+    if not (pattern.startswith("%") and pattern.endswith("%")):
+        return text.like(pattern)
+    pieces = [p for p in pattern.strip("%").split("%") if p]
+    if any("_" in p for p in pieces):
+        if len(pieces) != 1:
+            return text.like(pattern)
+        regex = "(?s)" + ".".join(re.escape(part) for part in pieces[0].split("_"))
+        return text.rlike(regex)
+    pos = F.lit(1)
+    found = F.lit(True)
+    for piece in pieces:
+        at = _locate_from(piece, text, pos)
+        found = found & (at > 0)
+        pos = at + F.lit(len(piece))
+    return F.when(text.isNotNull(), found)
+
+
+def _locate_from(piece: str, text: Column, start: Column) -> Column:
+    """1-based position of `piece` in `text` at or after `start`, 0 when absent."""
+    return F.call_function("locate", F.lit(piece), text, start)
+
+
 def login_signal(lname: Column, acct_type: Column, params: Column) -> Column:
     """True when the row shows a logged-in user (NULL-safe: never NULL)."""
     pred = (lname == "login") | (acct_type == LOGIN_ACCOUNT_TYPE)
     for p in LOGIN_PARAM_PATTERNS:
-        pred = pred | params.like(p)
+        pred = pred | like_any_text(params, p)
     return F.coalesce(pred, F.lit(False))
 
 

@@ -49,10 +49,10 @@ from martlet.config import (
     ReportWindow,
 )
 from martlet.functions.amounts import order_amount
-from martlet.functions.rules import DEFAULT_CHANNEL, DEFAULT_DIVISION, biz_type_of, channel_of, login_signal
+from martlet.functions.rules import DEFAULT_CHANNEL, DEFAULT_DIVISION, biz_type_of, channel_of, division_of, login_signal
 from martlet.operators.cleaning import is_noise
 from martlet.operators.commerce import history_rows
-from martlet.operators.items import explode_event_items, item_divisions
+from martlet.operators.items import ITEM_LIST_COLUMNS, is_item_row, item_array
 from martlet.operators.segments import resolved_biz_types
 from martlet.sources.events import lookback_events, window_events
 
@@ -114,8 +114,17 @@ class EventFact:
     def base(self) -> DataFrame:
         """Window rows narrowed to what the report reads, with per-row signals.
 
-        The parameter bag (the widest column) is read once here and dropped.
+        The parameter bag (the widest column) is read once here and dropped.  When
+        the input arrives in fewer splits than the cluster has task slots (a few
+        large files), the narrowed rows are spread evenly before the plan forks.
         """
+        rows = self._narrow()
+        slots = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < slots:
+            rows = rows.repartition(slots)
+        return rows
+
+    def _narrow(self) -> DataFrame:
         lname = F.lower("event_name")
         return self.window_rows.select(
             "event_date",
@@ -134,6 +143,8 @@ class EventFact:
             "value",
             "max_session_start_time",
             "max_session_end_time",
+            *ITEM_LIST_COLUMNS,
+            "url",
             lname.alias("lname"),
             F.lower("webview_event_name").alias("lwv"),
             (F.col("event_name") == ORDER_EVENT).alias("order_row"),
@@ -250,9 +261,16 @@ class EventFact:
     # ------------------------------------------------------------- items
     @cached_property
     def item_divisions(self) -> DataFrame:
-        """Distinct divisions per event identity (time, lower-cased name, device)."""
-        items = explode_event_items(self.window_rows, own_list=self.options.own_item_list)
-        return item_divisions(items, per_item=False)
+        """Distinct divisions per event identity (time, lower-cased name, device),
+        from every window row that carries items, notifications included."""
+        lname, lwv = F.col("lname"), F.col("lwv")
+        items = self.base.filter(is_item_row(lname, lwv) & F.col("device").isNotNull() & lname.isNotNull()).select(
+            F.col("ts").alias("_i_ts"),
+            lname.alias("_i_name"),
+            F.col("device").alias("_i_device"),
+            F.explode(item_array(lname, lwv, self.options.own_item_list)).alias("item"),
+        )
+        return items.select("_i_ts", "_i_name", "_i_device", division_of("item").alias("product_division")).distinct()
 
     # ------------------------------------------------------------ history
     @cached_property
@@ -391,6 +409,8 @@ class EventFact:
         by several branches of the plan) are kept in memory or on local disk.
         """
         kept = [self.base.persist(StorageLevel.MEMORY_AND_DISK), self.enriched.persist(StorageLevel.MEMORY_AND_DISK)]
+        # Fill the cache before the plan's branches start, so the window is scanned once.
+        self.base.count()
         try:
             return self.cube_plan.checkpoint(eager=True)
         finally:

@@ -44,9 +44,15 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...]) -> None:
     """Write `df` as Parquet partitioned by `partition_by`, replacing only the
-    partitions present in `df`."""
+    partitions present in `df`.
+
+    The rows are first rebalanced on the partition columns: adaptive execution
+    then gives each partition value a few evenly sized files (splitting a hot
+    date, merging small ones) instead of one small file per task and value.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
