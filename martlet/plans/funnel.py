@@ -4,9 +4,11 @@ The funnel needs one session attribute (its channel) and four per-visit flags.
 It is computed as: flags per (date, session) in one aggregation of the kept
 rows, channel per session from the first-touch aggregate, a join of the two
 aggregates (both far smaller than the rows), and counts per (date, channel).
-The approximate variants use HyperLogLog++ sketches (`approx_count_distinct`)
-with a 1 % relative standard deviation, which stays inside the 5 % error the
-dashboards accept while replacing exact distinct sets by fixed-size sketches.
+The approximate variants build HLL sketches (`hll_sketch_agg`, 2^14 buckets):
+fixed-size, mergeable summaries whose estimates are exact in practice for small
+groups (the sketch keeps individual hashes until it fills) and within about
+0.8 % relative standard error for large ones, inside the 5 % the dashboards
+accept.
 """
 
 from __future__ import annotations
@@ -22,7 +24,12 @@ from martlet.operators.periods import month_key, week_key
 from martlet.sources.events import event_day, window_events
 
 FUNNEL_STEPS = ("shopper_visit", "pdp_visit", "add_to_cart_visit", "order_visit")
-APPROX_RSD = 0.01
+SKETCH_LG_K = 14
+
+
+def approx_distinct(col: Column) -> Column:
+    """Sketch-based estimate of the number of distinct non-NULL values."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("double")
 
 
 def visit_flags(rows: DataFrame) -> DataFrame:
@@ -53,7 +60,7 @@ def funnel_from_rows(window_rows: DataFrame, approx: bool = False) -> DataFrame:
     def count(step: str) -> Column:
         session = F.when(F.col(step), F.col("max_session_id"))
         if approx:
-            return F.approx_count_distinct(session, APPROX_RSD).cast("double").alias(step)
+            return approx_distinct(session).alias(step)
         return F.count(session).alias(step)
 
     return flagged.groupBy("event_date", "channel_group3").agg(*[count(s) for s in FUNNEL_STEPS])
@@ -84,5 +91,5 @@ def approx_active_users(events: DataFrame) -> DataFrame:
     )
     tagged = active.select("platform", "app_instance_id", F.explode(periods).alias("p"))
     return tagged.groupBy(F.col("p.period").alias("period"), F.col("p.period_key").alias("period_key"), "platform").agg(
-        F.approx_count_distinct("app_instance_id", APPROX_RSD).cast("double").alias("active_devices")
+        approx_distinct(F.col("app_instance_id")).alias("active_devices")
     )
