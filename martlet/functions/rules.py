@@ -268,8 +268,9 @@ def biz_type_of(currentmode: Column, store_id: Column, cid: Column, utm_campaign
         store_id.isNotNull()
         | cid.contains("epp")
         | utm_campaign.contains("epp")
-        # 'store_name' followed by at least one more character
-        | params.rlike("(?s)store_name.")
+        # 'store_name' followed by at least one more character, i.e. present in
+        # the text without its last character (a plain substring search)
+        | (F.instr(F.call_function("substring", params, F.lit(1), F.length(params) - 1), "store_name") > 0)
     )
     return (
         F.when(currentmode == "b2b", "SMB")
