@@ -1,6 +1,6 @@
 """Report configuration: the reporting window and the optional corrections.
 
-The default behaviour of every operator reproduces the original mart's numbers,
+The default behaviour of every operator follows the report's standard definitions,
 including several effects that look unintended (revenue multiplied by joins,
 durations in tenths of seconds, shadowed channel rules, ...).  Each of those can
 be switched off with a named flag on :class:`MartOptions`.
@@ -83,9 +83,9 @@ DEFAULT_WINDOW = ReportWindow.of("2024-10-02")
 
 @dataclass(frozen=True)
 class MartOptions:
-    """Switches for the corrections of the original mart's behaviour.
+    """Switches for the corrections of the report's standard definitions.
 
-    All default to False, which reproduces the original numbers.
+    All default to False, which keeps the standard figures.
 
     dedup_revenue          count each order's amount once per report cell instead of once
                            per joined copy (cart rows, history days, item divisions).

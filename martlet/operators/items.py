@@ -2,7 +2,7 @@
 
 An item-bearing event names its products in one of five comma-separated list
 columns, chosen by event type; web-view page views fall back to the `url`.
-By default all five lists are read side by side, as the original mart did: a
+By default all five lists are read side by side: a
 row yields as many items as its longest list, NULL where its own list is
 shorter (the `url` repeats), and nothing when every list is NULL.  With
 `own_list=True` only the event's own list is read.

@@ -1,8 +1,8 @@
 """The event fact of one reporting window, built for scale.
 
-The original mart joins every event to its session's first-add-to-cart rows and
-to every purchase day of its device, then sums revenue and averages durations
-over the joined copies.  Heavy buyers multiply into hundreds of copies.  Here the
+By the report's definitions every event is joined to its session's first-add-to-cart
+rows and to every purchase day of its device, and revenue and durations are
+summed and averaged over the joined copies.  Heavy buyers multiply into hundreds of copies.  Here the
 copies are never produced:
 
 * cart rows: cart and checkout page views take one row per matching cart row

@@ -1,4 +1,4 @@
-"""Builders for small event logs and a DuckDB runner for the reference statements."""
+"""Builders for small event logs and a DuckDB runner for the plain SQL statements."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The Spark report equals the reference statements (plain fan-out joins in
+"""The Spark report equals the plain SQL statements (fan-out joins in
 DuckDB) on the sample tables, for several windows and for the odd sample with
 NULLs, repeated rows and repeated keys."""
 
@@ -22,7 +22,7 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("sample,window_id", [("sf0.01", 2), ("sf0.01", 5), ("odd", 4)])
-def test_traffic_mart_matches_reference(spark, data_root, sample, window_id):
+def test_traffic_mart_matches_plain_sql(spark, data_root, sample, window_id):
     folder = os.path.join(data_root, sample)
     events = read_events(spark, f"{folder}/app_event_log.parquet")
     report = TrafficReport(events, window_of(spark, f"{folder}/extract_windows.parquet", window_id))

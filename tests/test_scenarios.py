@@ -1,7 +1,7 @@
 """Hand-computed scenarios on small event logs built by the tests.
 
 Each scenario checks figures worked out by hand and, for the default options,
-that the report equals the reference statement run by DuckDB with every join
+that the report equals the plain SQL statement run by DuckDB with every join
 copy materialised.
 """
 
