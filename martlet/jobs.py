@@ -28,7 +28,7 @@ from martlet.sources.sinks import replace_partitions, table_path, write_mart
 RULE_KEY = ["event_date_local", "country_cd", "biz_type", "platform", "product_division"]
 
 
-def _out(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> str:
+def output_path(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> str:
     """Output folder of a job: under `out_dir` or the shared folder, one per job
     and input folder, so runs over different inputs never share tables,
     ledgers or stream checkpoints."""
@@ -61,7 +61,7 @@ def traffic_mart(spark: SparkSession, data_dir: str, window_id: int = 1, out_dir
     """The daily report of one window, written partitioned by `event_date_local`
     (replacing exactly its dates) and returned in report order."""
     report = _report(spark, data_dir, window_id).traffic_mart
-    path = _out(spark, data_dir, "traffic_mart", out_dir)
+    path = output_path(spark, data_dir, "traffic_mart", out_dir)
     write_mart(report, path)
     w = _window(spark, data_dir, window_id)
     days = [d.isoformat() for d in w.days()]
@@ -75,7 +75,7 @@ def traffic_mart_by_window(spark: SparkSession, data_dir: str, out_dir: str | No
     """The daily report of every window, each computed on its own and written as
     partition `window_id=<id>` (replacing only that window's earlier output)."""
     log = _log(spark, data_dir)
-    path = _out(spark, data_dir, "traffic_mart_by_window", out_dir)
+    path = output_path(spark, data_dir, "traffic_mart_by_window", out_dir)
     schema = None
     for w in windows_of(spark, f"{data_dir}/extract_windows.parquet"):
         rows = TrafficReport(log, w).traffic_mart.withColumn("window_id", F.lit(w.window_id).cast("bigint"))
@@ -440,7 +440,7 @@ def event_fact(spark, data_dir):
 def stage_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every stage of window 1 as its own table; returns (stage, path, rows)."""
     s = _stages(spark, data_dir)
-    root = _out(spark, data_dir, "stages", out_dir)
+    root = output_path(spark, data_dir, "stages", out_dir)
     out = []
     for name in MartStages.NAMES:
         path = f"{root}/{name}"
@@ -471,11 +471,13 @@ def approx_active_users(spark, data_dir):
 
 # ------------------------------------------------------------- ingestion
 def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the raw log, quarantine bad rows, write good rows by `event_day`."""
+    """Validate the raw log, quarantine bad rows, write good rows by `event_day`
+    together with the daily purchase-day table the reports' history step reads."""
     return ingest.ingest_events(
         _log(spark, data_dir),
-        _out(spark, data_dir, "events", out_dir),
-        _out(spark, data_dir, "events_quarantine", out_dir),
+        output_path(spark, data_dir, "events", out_dir),
+        output_path(spark, data_dir, "events_quarantine", out_dir),
+        output_path(spark, data_dir, "purchase_days", out_dir),
     )
 
 
@@ -486,8 +488,8 @@ def ingest_late_batches(spark: SparkSession, data_dir: str, batch: int | None =
     load order, each replacing its own partition.  Returns the good rows loaded.
     """
     late = _late(spark, data_dir)
-    table = _out(spark, data_dir, "late_events", out_dir)
-    quarantine = _out(spark, data_dir, "late_events_quarantine", out_dir)
+    table = output_path(spark, data_dir, "late_events", out_dir)
+    quarantine = output_path(spark, data_dir, "late_events_quarantine", out_dir)
     if batch is not None:
         ingest.ingest_late_batch(late, batch, table, quarantine)
         return spark.read.parquet(table).filter(F.col("load_batch") == batch).select(*EVENT_COLUMNS, "loaded_at", "load_batch")
@@ -503,8 +505,8 @@ def merge_late_events(spark: SparkSession, data_dir: str, cutoff: int | None = N
     return ingest.merge_pending_batches(
         _log(spark, data_dir),
         _late(spark, data_dir),
-        _out(spark, data_dir, f"merged_log_{cutoff or 'all'}", out_dir),
-        _out(spark, data_dir, f"merged_log_{cutoff or 'all'}_batches", out_dir),
+        output_path(spark, data_dir, f"merged_log_{cutoff or 'all'}", out_dir),
+        output_path(spark, data_dir, f"merged_log_{cutoff or 'all'}_batches", out_dir),
         cutoff,
     )
 
@@ -522,7 +524,7 @@ def restate_traffic_mart(spark: SparkSession, data_dir: str, cutoff: int | None
 
     days = {r.d for r in new.select(event_day("event_date").alias("d")).distinct().collect() if r.d is not None}
     affected = [w for w in windows_of(spark, f"{data_dir}/extract_windows.parquet") if any(w.start <= d <= w.end for d in days)]
-    path = _out(spark, data_dir, f"restated_mart_{cutoff or 'all'}", out_dir)
+    path = output_path(spark, data_dir, f"restated_mart_{cutoff or 'all'}", out_dir)
     results = []
     schema = TrafficReport(merged, ReportWindow.of("2024-10-02")).traffic_mart.withColumn(
         "window_id", F.lit(None).cast("bigint")
@@ -543,7 +545,7 @@ def stream_ingest_traffic(spark: SparkSession, data_dir: str, out_dir: str | Non
     (exactly once, resumable); returns the event table."""
     from martlet.streaming.ingest import read_event_table, run_ingest_stream
 
-    root = _out(spark, data_dir, "stream_ingest", out_dir)
+    root = output_path(spark, data_dir, "stream_ingest", out_dir)
     for name, late in (("app_event_log", False), ("app_event_late", True)):
         run_ingest_stream(
             spark, f"{data_dir}/{name}*.parquet", late, f"{root}/events", f"{root}/quarantine", f"{root}/checkpoints/{name}"
@@ -555,7 +557,7 @@ def stream_channel_funnel(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Streaming daily funnel per first-touch channel over the corrected log."""
     from martlet.streaming.funnel import run_channel_funnel_stream
 
-    root = _out(spark, data_dir, "stream_channel_funnel", out_dir)
+    root = output_path(spark, data_dir, "stream_channel_funnel", out_dir)
     return run_channel_funnel_stream(
         spark,
         f"{data_dir}/app_event_log*.parquet",
@@ -570,7 +572,7 @@ def stream_daily_active_devices(spark: SparkSession, data_dir: str, out_dir: str
     """Streaming count of active devices per day and platform over the corrected log."""
     from martlet.streaming.funnel import run_active_devices_stream
 
-    root = _out(spark, data_dir, "stream_active_devices", out_dir)
+    root = output_path(spark, data_dir, "stream_active_devices", out_dir)
     return run_active_devices_stream(
         spark, f"{data_dir}/app_event_log*.parquet", f"{data_dir}/app_event_late*.parquet", f"{root}/table", f"{root}/checkpoint"
     )

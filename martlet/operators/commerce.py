@@ -83,6 +83,21 @@ def history_rows(lookback_rows: DataFrame) -> DataFrame:
     )
 
 
+def purchase_days(rows: DataFrame) -> DataFrame:
+    """One row per (day, platform, history business type, device) with a past purchase.
+
+    The small daily table that purchase history needs: ingestion writes it next to
+    the event table (partitioned by `event_day`), so the two-year lookback of a
+    report reads a few bytes per device-day instead of rescanning the log.
+    """
+    return (
+        history_rows(rows)
+        .select("event_date", "platform", "biz_type", "app_instance_id")
+        .distinct()
+        .withColumn("event_day", F.to_date("event_date", "yyyy-MM-dd"))
+    )
+
+
 def purchase_history(lookback_rows: DataFrame) -> DataFrame:
     """One row per purchase day, platform, business type and device (NULLs form groups)."""
     return (

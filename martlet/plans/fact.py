@@ -100,10 +100,12 @@ class EventFact:
         events: DataFrame,
         window: ReportWindow = DEFAULT_WINDOW,
         options: MartOptions | None = None,
+        purchase_days: DataFrame | None = None,
     ) -> None:
         self.events = events
         self.window = window
         self.options = options or MartOptions()
+        self.purchase_days = purchase_days
 
     # ------------------------------------------------------------------ rows
     @cached_property
@@ -280,10 +282,14 @@ class EventFact:
         One row per key with the sorted distinct days; an array holds at most one
         entry per lookback day, whatever the number of purchases.
         """
-        lb = lookback_events(self.events, self.window, self.options.lookback_years)
-        h = history_rows(lb).filter(
-            F.col("app_instance_id").isNotNull() & F.col("platform").isNotNull()
-        )
+        if self.purchase_days is not None:
+            # Daily purchase-day table written at ingestion: prune to the lookback days.
+            lo, hi = self.window.lookback(self.options.lookback_years)
+            h = self.purchase_days.filter(F.col("event_day").between(F.lit(lo), F.lit(hi)))
+        else:
+            lb = lookback_events(self.events, self.window, self.options.lookback_years)
+            h = history_rows(lb)
+        h = h.filter(F.col("app_instance_id").isNotNull() & F.col("platform").isNotNull())
         return (
             h.select(
                 F.col("app_instance_id").alias("_h_device"),

@@ -116,9 +116,13 @@ class TrafficReport:
     """All reports of one window, sharing one fact and entity cube."""
 
     def __init__(
-        self, events: DataFrame, window: ReportWindow = DEFAULT_WINDOW, options: MartOptions | None = None
+        self,
+        events: DataFrame,
+        window: ReportWindow = DEFAULT_WINDOW,
+        options: MartOptions | None = None,
+        purchase_days: DataFrame | None = None,
     ) -> None:
-        self.fact = EventFact(events, window, options)
+        self.fact = EventFact(events, window, options, purchase_days)
         self.options = self.fact.options
         self.window = window
 

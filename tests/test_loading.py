@@ -99,3 +99,23 @@ def test_bad_order_amount_fails_the_report(spark):
 
     with pytest.raises(Exception, match="not a number"):
         TrafficReport(events_df(spark, [buy("tv-55", "t1", value="12 990")]), ReportWindow.of("2024-10-02")).daily_division_rollup.collect()
+
+
+def test_report_from_ingested_tables(spark, data_root, scratch):
+    """The report over the ingested, day-partitioned table and its purchase-day
+    table equals the report over the raw export."""
+    from martlet.config import ReportWindow
+    from martlet.plans.reports import TrafficReport
+
+    from helpers import normalize
+
+    d = os.path.join(data_root, "sf0.01")
+    out = os.path.join(scratch, "ingested")
+    jobs.ingest_traffic_raw(spark, d, out_dir=out)
+    events = read_events(spark, jobs.output_path(spark, d, "events", out))
+    days = spark.read.parquet(jobs.output_path(spark, d, "purchase_days", out))
+    window = ReportWindow.of("2024-10-01", "2024-10-31")
+    raw = read_events(spark, f"{d}/app_event_log.parquet")
+    want = TrafficReport(raw, window).traffic_mart.collect()
+    got = TrafficReport(events, window, purchase_days=days).traffic_mart.collect()
+    assert normalize(got) == normalize(want)
