@@ -228,3 +228,20 @@ def test_repeated_rows_change_nothing(spark):
         buy("tv-55", "t1", 4),
     ]
     assert run(spark, rows) == run(spark, rows + rows[1:], check_oracle=False)
+
+
+def test_corrected_revenue_counts_each_order_once(spark):
+    rows = [
+        event("add_to_cart", 1, item_id="tv-55"),
+        event("add_to_cart", 2, item_id="mob-1"),
+        buy("tv-55", "t1", 3),
+    ] + [buy("tv-55", f"old{d}", 0, day=f"2024-09-0{d}", max_session_id=f"old{d}") for d in (1, 2, 3)]
+    t = total(run(spark, rows, options=MartOptions.corrected()))
+    assert (t["revenue"], t["orders"]) == (1000, 1)
+    assert (t["adobe_app_new_ordered_visitor"], t["adobe_app_exist_ordered_visitor"]) == (0, 1)
+
+
+def test_corrected_report_counts_guest_orders(spark):
+    rows = [buy("tv-55", "t1", 1, user_id=None), event("purchase", 2, line_items="mob-1", transaction_id="t2", value="250")]
+    t = total(run(spark, rows, options=MartOptions(guest_orders=True)))
+    assert (t["order_visit"], t["orders"], t["revenue"]) == (1, 2, 1250)
