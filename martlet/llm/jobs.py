@@ -6,13 +6,20 @@ where a job names them, `labels`, `benchmark`, `embeddings` and `conversations`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martlet.llm.bpe import encode_documents, read_ranks
+from martlet.llm.langid import count_sequences, fit_models, held_out, identify
 from martlet.llm.lines import dedup_lines
 from martlet.llm.pii import pseudonymise
 from martlet.llm.sharding import assign_shards
 
 SHARDS = 24
+#: Token table in the folder that TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pseudonyms can be linked between runs only under one key; production runs pass their own secret.
 DEMO_KEY = b"replace with a secret of your own"
 
@@ -35,3 +42,24 @@ def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymise_documents(spark: SparkSession, data_dir: str, key: bytes = DEMO_KEY) -> DataFrame:
     """Every document with its personal data replaced by linkable pseudonyms."""
     return pseudonymise(_table(spark, data_dir, "documents"), key)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, by models of the labelled ones that are not held out."""
+    docs = _table(spark, data_dir, "documents")
+    models = fit_models(count_sequences(docs.filter(~held_out())))
+    return identify(docs.select("doc_id", "text"), models).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits", "rejected"
+    )
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids and of the text they decode to, to
+    compare runs and tokenizer versions without storing the ids."""
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return encode_documents(_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
