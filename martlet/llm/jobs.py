@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.bpe import encode_documents, read_ranks
+from martlet.llm.jaccard import near_duplicates
 from martlet.llm.langid import count_sequences, fit_models, held_out, identify
 from martlet.llm.lines import dedup_lines
 from martlet.llm.pii import pseudonymise
@@ -63,3 +64,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate texts that each document belongs to."""
+    return near_duplicates(_table(spark, data_dir, "documents"))
