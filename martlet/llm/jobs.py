@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.bpe import encode_documents, read_ranks
+from martlet.llm.decontamination import find_leaks
 from martlet.llm.jaccard import near_duplicates
 from martlet.llm.langid import count_sequences, fit_models, held_out, identify
 from martlet.llm.lines import dedup_lines
@@ -69,3 +70,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate texts that each document belongs to."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that give away benchmark items, with how much of each."""
+    return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).drop("version")
