@@ -224,3 +224,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.col("size").cast("long").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """`docs` with only the smallest id of each group of near-duplicates.
+
+    Rows without an id stay, and rows that repeat an id stay or go together.
+    """
+    gone = near_duplicates(docs, doc_id, text).filter(F.col(doc_id) != F.col("component_id"))
+    return docs.join(gone.select(F.col(doc_id).alias("__gone")).distinct(), F.col(doc_id) == F.col("__gone"), "left_anti")

@@ -17,11 +17,15 @@ from martlet.llm.jaccard import near_duplicates
 from martlet.llm.langid import count_sequences, fit_models, held_out, identify
 from martlet.llm.lines import dedup_lines
 from martlet.llm.pii import pseudonymise
+from martlet.llm.quality import score_quality
 from martlet.llm.sharding import assign_shards
+from martlet.llm.vectors import near_duplicate_vectors
 
 SHARDS = 24
 #: Token table in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Score from which a text counts as good.
+GOOD = 0.3
 #: Pseudonyms can be linked between runs only under one key; production runs pass their own secret.
 DEMO_KEY = b"replace with a secret of your own"
 
@@ -75,3 +79,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that give away benchmark items, with how much of each."""
     return find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).drop("version")
+
+
+def group_near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each vector belongs to."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that are not held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return score_quality(docs, labels.filter(~held_out())).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
