@@ -180,7 +180,8 @@ def find_leaks(
                 kept.append(i)
                 seeds.append(np.unique(own[at]))
                 around.append(words[near].view(np.int64))
-            yield rows.iloc[kept][["doc_id", "version"]].assign(seeds=seeds, words=around)
+            if kept:
+                yield rows.iloc[kept][["doc_id", "version"]].assign(seeds=seeds, words=around)
 
     listed = items.select("item_id", "text").mapInPandas(
         _item_words, f"item_id {items.schema['item_id'].dataType.simpleString()}, item array<long>, seeds array<long>"

@@ -36,7 +36,7 @@ SLACK = 1e-9
 
 def _matrix(packed: Iterable[bytes]) -> np.ndarray:
     packed = list(packed)
-    return np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), -1)
+    return np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), len(packed[0]) // 8 if packed else 0)
 
 
 def _components(near: np.ndarray) -> np.ndarray:
