@@ -10,14 +10,17 @@ AMOUNT_TYPE = "decimal(15,0)"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
+WHITE_SPACE = " \t\n\r\v\f"
+
+
 def amount_text(value: Column) -> Column:
-    """The amount with every comma removed."""
-    return F.regexp_replace(value, ",", "")
+    """The amount without commas and outer white space."""
+    return F.btrim(F.replace(value, F.lit(",")), F.lit(WHITE_SPACE))
 
 
 def is_plain_amount(value: Column) -> Column:
     """True when the text, without commas and outer white space, is a plain decimal number."""
-    return F.trim(amount_text(value)).rlike(PLAIN_DECIMAL)
+    return amount_text(value).rlike(PLAIN_DECIMAL)
 
 
 def order_amount(value: Column, strict: bool = True) -> Column:

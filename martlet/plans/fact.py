@@ -24,10 +24,11 @@ handling or absorbed by map-side partial aggregation.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.config import (
@@ -101,11 +102,13 @@ class EventFact:
         window: ReportWindow = DEFAULT_WINDOW,
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
+        with_history: bool = True,
     ) -> None:
         self.events = events
         self.window = window
         self.options = options or MartOptions()
         self.purchase_days = purchase_days
+        self.with_history = with_history
 
     # ------------------------------------------------------------------ rows
     @cached_property
@@ -116,18 +119,14 @@ class EventFact:
     def base(self) -> DataFrame:
         """Window rows narrowed to what the report reads, with per-row signals.
 
-        The parameter bag (the widest column) is read once here and dropped.  When
-        the input arrives in fewer splits than the cluster has task slots (a few
-        large files), the narrowed rows are spread evenly before the plan forks.
+        The parameter bag (the widest column) is read once here and dropped.
+        Amounts are read here too, so that a bad one fails the report whether or
+        not its row has an order id.
         """
-        rows = self._narrow()
-        slots = rows.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < slots:
-            rows = rows.repartition(slots)
-        return rows
-
-    def _narrow(self) -> DataFrame:
         lname = F.lower("event_name")
+        ordered = F.col("event_name") == ORDER_EVENT
+        if self.options.guest_orders:
+            ordered = lname.isin(*PURCHASE_EVENTS)
         return self.window_rows.select(
             "event_date",
             F.col("max_event_timestamp_micros").alias("ts"),
@@ -142,7 +141,7 @@ class EventFact:
             "utm_source",
             "utm_medium",
             "transaction_id",
-            "value",
+            F.when(ordered, order_amount(F.col("value"))).alias("amount"),
             "max_session_start_time",
             "max_session_end_time",
             *ITEM_LIST_COLUMNS,
@@ -251,12 +250,12 @@ class EventFact:
         if self.options.guest_orders:
             src = b.filter(F.col("lname").isin(*PURCHASE_EVENTS) & F.col("transaction_id").isNotNull())
             return src.groupBy(F.col("transaction_id").alias("_t_id")).agg(
-                F.max(order_amount(F.col("value"))).alias("revenue")
+                F.max("amount").alias("revenue")
             )
         src = b.filter(F.col("order_row"))
         return (
             src.groupBy(F.col("transaction_id").alias("_t_id"))
-            .agg(F.max("user_id").alias("_t_user"), F.max(order_amount(F.col("value"))).alias("revenue"))
+            .agg(F.max("user_id").alias("_t_user"), F.max("amount").alias("revenue"))
             .filter(F.col("_t_id").isNotNull() & F.col("_t_user").isNotNull())
         )
 
@@ -380,12 +379,14 @@ class EventFact:
     def rows(self) -> DataFrame:
         """Fact rows: distinct events with purchase multiplicity and cart attribution."""
         e = self.enriched
-        w = Window.partitionBy(
-            "event_date", "device", "biz_pass1", "platform", "product_division", "lname", "ts"
-        )
-        e = e.withColumn(
-            "purchase_count", F.when(F.col("lname").isin(*PURCHASE_EVENTS), F.count(F.lit(1)).over(w))
+        key = ("event_date", "device", "biz_pass1", "platform", "product_division", "lname", "ts")
+        same = (
+            e.filter(F.col("lname").isin(*PURCHASE_EVENTS))
+            .groupBy(*[F.col(k).alias(f"_p_{k}") for k in key])
+            .agg(F.count(F.lit(1)).alias("purchase_count"))
         )
+        match = reduce(and_, [e[k].eqNullSafe(same[f"_p_{k}"]) for k in key])
+        e = e.join(same, match, "left").select(*e.columns, "purchase_count")
         c = self.carts
         j = e.join(
             c,
@@ -455,22 +456,24 @@ class EventFact:
             F.sum("mult").alias("weight"),
             F.max(F.col("ts") - F.col("min_ts")).alias("duration_micros"),
         )
-        h = self.history
-        cube = cube.join(
-            h,
-            (cube["device"] == h["_h_device"]) & (cube["biz_type"] == h["_h_biz"]) & (cube["platform"] == h["_h_platform"]),
-            "left",
-        )
+        if self.with_history:
+            h = self.history
+            cube = cube.join(
+                h,
+                (cube["device"] == h["_h_device"])
+                & (cube["biz_type"] == h["_h_biz"])
+                & (cube["platform"] == h["_h_platform"]),
+                "left",
+            )
+        else:
+            cube = cube.withColumn("history_days", F.lit(None).cast("array<date>"))
         day = F.to_date("event_date", "yyyy-MM-dd")
         lo, hi = F.add_months(day, -12 * self.options.lookback_years), F.date_sub(day, 1)
         days = F.coalesce(F.col("history_days"), F.array().cast("array<date>"))
         inside = F.exists(days, lambda d: d.between(lo, hi))
         outside = F.exists(days, lambda d: ~d.between(lo, hi))
         returning = (F.col("order") & inside) | F.col("buy_repeat")
-        if self.options.exclusive_buyers:
-            new = F.col("order") & ~returning
-        else:
-            new = F.col("buy_once") & ((F.size(days) == 0) | outside)
+        new = F.col("buy_once") & ((F.size(days) == 0) | outside)
         copies = F.greatest(F.lit(1), F.size(days))
         return cube.select(
             *CUBE_KEY,

@@ -121,8 +121,9 @@ class TrafficReport:
         window: ReportWindow = DEFAULT_WINDOW,
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
+        with_history: bool = True,
     ) -> None:
-        self.fact = EventFact(events, window, options, purchase_days)
+        self.fact = EventFact(events, window, options, purchase_days, with_history)
         self.options = self.fact.options
         self.window = window
 
@@ -154,6 +155,9 @@ class TrafficReport:
         per_device = self.fact.cube.groupingSets(
             [g + ["product_division", "device"], g + ["device"]], *g, "product_division", "device"
         ).agg(*[F.max(flag).alias(flag) for _, flag in DEVICE_METRICS])
+        if self.options.exclusive_buyers:
+            # Decided for the device as a whole: its orders in a cell can differ.
+            per_device = per_device.withColumn("new_buyer", F.col("order") & ~F.col("returning_buyer"))
         cells = per_device.groupBy(*g, "product_division").agg(
             *[_count(flag, "device").alias(name) for name, flag in DEVICE_METRICS]
         )
@@ -224,28 +228,27 @@ class TrafficReport:
         if not self.options.session_seconds:
             cube = cube.filter(F.col("platform").isNotNull())
         longest = cube.groupBy(*g, "session").agg(F.max("duration_micros").alias("session_micros"))
+        weight = F.lit(1) if self.options.session_seconds else F.sum("weight")
+        per_session = _join_cells(
+            cube.groupBy(*g, "product_division", "session").agg(weight.alias("weight")), longest, [*g, "session"]
+        )
         if self.options.session_seconds:
-            per_session = cube.select(*g, "product_division", "session").distinct().join(longest, g + ["session"])
-            cells = per_session.groupingSets(
-                [g + ["product_division", "session"], g + ["session"]], *g, "product_division", "session"
-            ).agg(F.max("session_micros").alias("session_micros"))
-            out = cells.groupBy(*g, "product_division").agg(
-                _half_even(F.avg(F.col("session_micros").cast("double") / F.lit(float(SECONDS_DIVISOR)))).alias(
-                    "time_spent"
-                )
-            )
+            # One vote for each session, also in the total over its divisions.
+            per_session = per_session.groupingSets(
+                [[*g, "product_division", "session"], [*g, "session"]], *g, "product_division", "session"
+            ).agg(F.max("session_micros").alias("session_micros"), F.lit(1).alias("weight"))
+            cells = per_session.groupBy(*g, "product_division")
         else:
-            weights = cube.groupBy(*g, "product_division", "session").agg(F.sum("weight").alias("weight"))
-            w = weights.join(longest, g + ["session"])
-            out = w.groupingSets([g + ["product_division"], g], *g, "product_division").agg(
-                F.sum(F.col("weight").cast("double") * F.col("session_micros").cast("double")).alias("num"),
-                F.sum("weight").alias("den"),
-            )
-            out = out.select(
-                *g,
-                "product_division",
-                _half_even(F.col("num") / F.col("den") / F.lit(float(DEFAULT_DURATION_DIVISOR))).alias("time_spent"),
-            )
+            cells = per_session.groupingSets([[*g, "product_division"], g], *g, "product_division")
+        # Exact sums, so that the mean does not depend on the order of addition.
+        counted = F.col("session_micros").isNotNull()
+        total = F.sum(F.col("weight").cast("decimal(18,0)") * F.col("session_micros").cast("decimal(18,0)"))
+        divisor = SECONDS_DIVISOR if self.options.session_seconds else DEFAULT_DURATION_DIVISOR
+        out = cells.agg(total.alias("num"), F.sum(F.when(counted, F.col("weight"))).alias("den")).select(
+            *g,
+            "product_division",
+            _half_even(F.col("num").cast("double") / F.col("den") / F.lit(float(divisor))).alias("time_spent"),
+        )
         return out.withColumn("product_division", F.coalesce("product_division", F.lit(ALL_DIVISIONS)))
 
     # ----------------------------------------------------------- reports
