@@ -10,7 +10,6 @@ otherwise.  Jobs that write tables put them under the cluster's shared folder
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +19,10 @@ from martlet.plans import funnel
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
-from martlet.schema import EVENT_COLUMNS, REPORT_COLUMNS
+from martlet.schema import EVENT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from martlet.sources import ingest
-from martlet.sources.events import read_events, read_late_events, window_of, windows_of
-from martlet.sources.sinks import replace_partitions, table_path, write_mart
+from martlet.sources.events import event_day, read_events, read_late_events, window_of, windows_of
+from martlet.sources.sinks import replace_partition, table_path, write_mart
 
 RULE_KEY = ["event_date_local", "country_cd", "biz_type", "platform", "product_division"]
 
@@ -32,7 +31,7 @@ def output_path(spark: SparkSession, data_dir: str, name: str, out_dir: str | No
     """Output folder of a job: under `out_dir` or the shared folder, one per job
     and input folder, so runs over different inputs never share tables,
     ledgers or stream checkpoints."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return table_path(spark, f"{name}/{digest}", out_dir)
 
 
@@ -44,26 +43,29 @@ def _late(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_late_events(spark, f"{data_dir}/app_event_late.parquet")
 
 
-def _window(spark: SparkSession, data_dir: str, window_id: int = 1) -> ReportWindow:
-    return window_of(spark, f"{data_dir}/extract_windows.parquet", window_id)
+def _window(spark: SparkSession, data_dir: str, window: int | ReportWindow = 1) -> ReportWindow:
+    """A range of dates as given, or the one with this number in `extract_windows`."""
+    if isinstance(window, ReportWindow):
+        return window
+    return window_of(spark, f"{data_dir}/extract_windows.parquet", window)
 
 
-def _report(spark, data_dir, window_id=1, options=None) -> TrafficReport:
-    return TrafficReport(_log(spark, data_dir), _window(spark, data_dir, window_id), options)
+def _report(spark, data_dir, window=1, options=None, with_history=True) -> TrafficReport:
+    return TrafficReport(_log(spark, data_dir), _window(spark, data_dir, window), options, with_history=with_history)
 
 
-def _stages(spark, data_dir, window_id=1, options=None) -> MartStages:
-    return MartStages(_log(spark, data_dir), _window(spark, data_dir, window_id), options)
+def _stages(spark, data_dir, window=1, options=None) -> MartStages:
+    return MartStages(_log(spark, data_dir), _window(spark, data_dir, window), options)
 
 
 # ---------------------------------------------------------------- reports
-def traffic_mart(spark: SparkSession, data_dir: str, window_id: int = 1, out_dir: str | None = None) -> DataFrame:
+def traffic_mart(spark: SparkSession, data_dir: str, window: int | ReportWindow = 1, out_dir: str | None = None) -> DataFrame:
     """The daily report of one window, written partitioned by `event_date_local`
     (replacing exactly its dates) and returned in report order."""
-    report = _report(spark, data_dir, window_id).traffic_mart
+    report = _report(spark, data_dir, window).traffic_mart
     path = output_path(spark, data_dir, "traffic_mart", out_dir)
     write_mart(report, path)
-    w = _window(spark, data_dir, window_id)
+    w = _window(spark, data_dir, window)
     days = [d.isoformat() for d in w.days()]
     written = spark.read.schema(report.schema).parquet(path).filter(F.col("event_date_local").isin(days))
     return written.select(*REPORT_COLUMNS).orderBy(
@@ -74,120 +76,133 @@ def traffic_mart(spark: SparkSession, data_dir: str, window_id: int = 1, out_dir
 def traffic_mart_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily report of every window, each computed on its own and written as
     partition `window_id=<id>` (replacing only that window's earlier output)."""
-    log = _log(spark, data_dir)
+    windows = windows_of(spark, f"{data_dir}/extract_windows.parquet")
+    return _write_windows(spark, data_dir, _log(spark, data_dir), windows, out_dir)
+
+
+def _write_windows(spark, data_dir, log, windows, out_dir) -> DataFrame:
+    """Compute the report of each window over `log`, replace its partition of the
+    table that dashboards read, and return these windows' rows."""
     path = output_path(spark, data_dir, "traffic_mart_by_window", out_dir)
-    schema = None
-    for w in windows_of(spark, f"{data_dir}/extract_windows.parquet"):
-        rows = TrafficReport(log, w).traffic_mart.withColumn("window_id", F.lit(w.window_id).cast("bigint"))
-        replace_partitions(rows, path, ["window_id"])
-        schema = rows.schema
-    return spark.read.schema(schema).parquet(path).select("window_id", *REPORT_COLUMNS)
+    for w in windows:
+        replace_partition(TrafficReport(log, w).traffic_mart, path, "window_id", w.window_id)
+    if not windows:
+        return spark.createDataFrame([], f"window_id bigint, {REPORT_SCHEMA}")
+    table = spark.read.schema(f"{REPORT_SCHEMA}, window_id bigint").parquet(path)
+    return table.filter(F.col("window_id").isin([w.window_id for w in windows])).select("window_id", *REPORT_COLUMNS)
 
 
-def traffic_mart_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_mart_corrected(spark: SparkSession, data_dir: str, window=1) -> DataFrame:
     """The daily report with every correction switched on."""
-    return _report(spark, data_dir, options=MartOptions.corrected()).traffic_mart
+    return _report(spark, data_dir, window, options=MartOptions.corrected()).traffic_mart
+
+
+def daily_division_rollup(spark: SparkSession, data_dir: str, window=1) -> DataFrame:
+    return _report(spark, data_dir, window).daily_division_rollup
 
 
-def daily_division_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).daily_division_rollup
+def total_report(spark: SparkSession, data_dir: str, window=1) -> DataFrame:
+    return _report(spark, data_dir, window).total_report
 
 
-def total_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).total_report
+def channel_report(spark: SparkSession, data_dir: str, window=1) -> DataFrame:
+    return _report(spark, data_dir, window).channel_report
 
 
-def channel_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir).channel_report
+#: Metrics that depend on purchases before the window.
+HISTORY_METRICS = {"revenue", "adobe_app_new_ordered_visitor", "adobe_app_exist_ordered_visitor"}
 
 
-def _metric(spark, data_dir, *names, options=None) -> DataFrame:
-    return _report(spark, data_dir, options=options).daily_division_rollup.select(*RULE_KEY, *names)
+def _metric(spark, data_dir, window, *names, options=None) -> DataFrame:
+    once = options is not None and (options.dedup_revenue or options.guest_orders)
+    with_history = bool(HISTORY_METRICS.intersection(names) - ({"revenue"} if once else set()))
+    report = _report(spark, data_dir, window, options, with_history)
+    return report.daily_division_rollup.select(*RULE_KEY, *names)
 
 
-def app_install(spark, data_dir):
-    return _metric(spark, data_dir, "app_install")
+def app_install(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "app_install")
 
 
-def app_uninstall(spark, data_dir):
-    return _metric(spark, data_dir, "app_uninstall")
+def app_uninstall(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "app_uninstall")
 
 
-def shopper_visit(spark, data_dir):
-    return _metric(spark, data_dir, "shopper_visit")
+def shopper_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "shopper_visit")
 
 
-def bounce(spark, data_dir):
-    return _metric(spark, data_dir, "bounce")
+def bounce(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "bounce")
 
 
-def pdp_visit(spark, data_dir):
-    return _metric(spark, data_dir, "pdp_visit")
+def pdp_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "pdp_visit")
 
 
-def add_to_cart_visit(spark, data_dir):
-    return _metric(spark, data_dir, "add_to_cart_visit")
+def add_to_cart_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "add_to_cart_visit")
 
 
-def cart_page_visit(spark, data_dir):
-    return _metric(spark, data_dir, "cart_page_visit")
+def cart_page_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "cart_page_visit")
 
 
-def checkout_page_visit(spark, data_dir):
-    return _metric(spark, data_dir, "checkout_page_visit")
+def checkout_page_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "checkout_page_visit")
 
 
-def order_visit(spark, data_dir):
-    return _metric(spark, data_dir, "order_visit")
+def order_visit(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "order_visit")
 
 
-def orders(spark, data_dir):
-    return _metric(spark, data_dir, "orders")
+def orders(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "orders")
 
 
-def revenue(spark, data_dir):
-    return _metric(spark, data_dir, "revenue")
+def revenue(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "revenue")
 
 
-def total_unique_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_total_unique_visitor")
+def total_unique_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_total_unique_visitor")
 
 
-def active_users(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_active_user")
+def active_users(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_active_user")
 
 
-def new_active_users(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_new_active_user")
+def new_active_users(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_new_active_user")
 
 
-def login_unique_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_login_unique_visitor")
+def login_unique_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_login_unique_visitor")
 
 
-def ordered_unique_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_ordered_unique_visitor")
+def ordered_unique_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_ordered_unique_visitor")
 
 
-def login_ordered_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_login_ordered_visitor")
+def login_ordered_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_login_ordered_visitor")
 
 
-def new_ordered_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_new_ordered_visitor")
+def new_ordered_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_new_ordered_visitor")
 
 
-def returning_ordered_visitors(spark, data_dir):
-    return _metric(spark, data_dir, "adobe_app_exist_ordered_visitor")
+def returning_ordered_visitors(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "adobe_app_exist_ordered_visitor")
 
 
-def dot_com_visits(spark, data_dir):
-    r = _report(spark, data_dir).daily_division_rollup
+def dot_com_visits(spark, data_dir, window=1):
+    r = _report(spark, data_dir, window, with_history=False).daily_division_rollup
     return r.select(*RULE_KEY, F.col("shopper_visit").alias("dot_com_visit"), F.col("shopper_visit").alias("entry"))
 
 
-def monthly_active_users(spark, data_dir):
-    r = _report(spark, data_dir)
+def monthly_active_users(spark, data_dir, window=1):
+    r = _report(spark, data_dir, window, with_history=False)
     return r.monthly_active.select(
         F.lit(r.options.country).alias("country_cd"),
         "platform",
@@ -197,8 +212,8 @@ def monthly_active_users(spark, data_dir):
     )
 
 
-def _weekly(spark, data_dir, iso):
-    r = _report(spark, data_dir, options=MartOptions(iso_week_year=iso))
+def _weekly(spark, data_dir, window, iso):
+    r = _report(spark, data_dir, window, options=MartOptions(iso_week_year=iso), with_history=False)
     return r.weekly_active.select(
         F.lit(r.options.country).alias("country_cd"),
         "platform",
@@ -208,16 +223,16 @@ def _weekly(spark, data_dir, iso):
     )
 
 
-def weekly_active_users(spark, data_dir):
-    return _weekly(spark, data_dir, iso=False)
+def weekly_active_users(spark, data_dir, window=1):
+    return _weekly(spark, data_dir, window, iso=False)
 
 
-def iso_week_active_users(spark, data_dir):
-    return _weekly(spark, data_dir, iso=True)
+def iso_week_active_users(spark, data_dir, window=1):
+    return _weekly(spark, data_dir, window, iso=True)
 
 
-def time_spent(spark, data_dir):
-    r = _report(spark, data_dir)
+def time_spent(spark, data_dir, window=1):
+    r = _report(spark, data_dir, window)
     return r.time_spent.select(
         F.col("event_date").alias("event_date_local"),
         F.lit(r.options.country).alias("country_cd"),
@@ -228,9 +243,9 @@ def time_spent(spark, data_dir):
     )
 
 
-def session_durations(spark, data_dir):
+def session_durations(spark, data_dir, window=1):
     """Longest measured duration (tenths of a second) of each timed session per report group."""
-    r = _report(spark, data_dir)
+    r = _report(spark, data_dir, window, with_history=False)
     cube = r.fact.cube.filter(F.col("timed") & F.col("session").isNotNull())
     return cube.groupBy("event_date", "biz_type", "platform", "session").agg(
         (F.max("duration_micros").cast("double") / F.lit(1e7)).alias("duration")
@@ -245,18 +260,18 @@ def session_durations(spark, data_dir):
 
 
 # ------------------------------------------------------------ corrections
-def revenue_dedup(spark, data_dir):
-    return _metric(spark, data_dir, "revenue", options=MartOptions(dedup_revenue=True))
+def revenue_dedup(spark, data_dir, window=1):
+    return _metric(spark, data_dir, window, "revenue", options=MartOptions(dedup_revenue=True))
 
 
-def orders_with_guests(spark, data_dir):
+def orders_with_guests(spark, data_dir, window=1):
     """Orders and once-per-order revenue counting guest checkouts and `purchase` rows.
 
     The cells are those of the default report; orders are the purchase rows' own
     transaction ids.
     """
-    default = _report(spark, data_dir).daily_division_rollup.select(*RULE_KEY)
-    guest = _metric(spark, data_dir, "orders", "revenue", options=MartOptions(guest_orders=True))
+    default = _report(spark, data_dir, window, with_history=False).daily_division_rollup.select(*RULE_KEY)
+    guest = _metric(spark, data_dir, window, "orders", "revenue", options=MartOptions(guest_orders=True))
     return _on_cells(default, guest, ["orders", "revenue"])
 
 
@@ -270,10 +285,10 @@ def _on_cells(cells: DataFrame, values: DataFrame, cols: list[str]) -> DataFrame
     return out.fillna(0, subset=cols)
 
 
-def exclusive_buyers(spark, data_dir):
+def exclusive_buyers(spark, data_dir, window=1):
     r = _metric(
         spark,
-        data_dir,
+        data_dir, window,
         "adobe_app_new_ordered_visitor",
         "adobe_app_exist_ordered_visitor",
         options=MartOptions(exclusive_buyers=True),
@@ -285,8 +300,8 @@ def exclusive_buyers(spark, data_dir):
     )
 
 
-def session_time_spent_seconds(spark, data_dir):
-    r = _report(spark, data_dir, options=MartOptions(session_seconds=True))
+def session_time_spent_seconds(spark, data_dir, window=1):
+    r = _report(spark, data_dir, window, options=MartOptions(session_seconds=True), with_history=False)
     return r.time_spent.select(
         F.col("event_date").alias("event_date_local"),
         F.lit(r.options.country).alias("country_cd"),
@@ -297,128 +312,128 @@ def session_time_spent_seconds(spark, data_dir):
     )
 
 
-def cart_visits_resolved_segment(spark, data_dir):
-    default = _report(spark, data_dir).daily_division_rollup.select(*RULE_KEY)
-    resolved = _metric(spark, data_dir, "cart_page_visit", options=MartOptions(resolved_cart_segment=True))
+def cart_visits_resolved_segment(spark, data_dir, window=1):
+    default = _report(spark, data_dir, window, with_history=False).daily_division_rollup.select(*RULE_KEY)
+    resolved = _metric(spark, data_dir, window, "cart_page_visit", options=MartOptions(resolved_cart_segment=True))
     return _on_cells(default, resolved, ["cart_page_visit"])
 
 
-def channel_utm_fallback(spark, data_dir):
-    return _stages(spark, data_dir, options=MartOptions(utm_fallback=True)).channels
+def channel_utm_fallback(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window, options=MartOptions(utm_fallback=True)).channels
 
 
-def own_item_list(spark, data_dir):
-    return _stages(spark, data_dir, options=MartOptions(own_item_list=True)).items
+def own_item_list(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window, options=MartOptions(own_item_list=True)).items
 
 
 # ------------------------------------------------------------------ stages
-def drop_noise_events(spark, data_dir):
-    return _stages(spark, data_dir).kept_rows
+def drop_noise_events(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).kept_rows
 
 
-def normalize_events(spark, data_dir):
-    return _stages(spark, data_dir).normalized
+def normalize_events(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).normalized
 
 
-def explode_event_items(spark, data_dir):
-    return _stages(spark, data_dir).items
+def explode_event_items(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).items
 
 
-def classify_division(spark, data_dir):
-    return _stages(spark, data_dir).divisions
+def classify_division(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).divisions
 
 
-def attach_item_divisions(spark, data_dir):
-    return _stages(spark, data_dir).item_rows.select(*IDENTITY, "product_division")
+def attach_item_divisions(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).item_rows.select(*IDENTITY, "product_division")
 
 
-def first_touch(spark, data_dir):
-    return _stages(spark, data_dir).touches
+def first_touch(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).touches
 
 
-def classify_channel(spark, data_dir):
-    return _stages(spark, data_dir).channels
+def classify_channel(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).channels
 
 
-def attribute_session_channel(spark, data_dir):
+def attribute_session_channel(spark, data_dir, window=1):
     from martlet.operators.attribution import attribute_session_channel as attach
 
-    s = _stages(spark, data_dir)
+    s = _stages(spark, data_dir, window)
     return attach(s.normalized, s.channels).select(*IDENTITY, "channel_group3")
 
 
-def flag_login(spark, data_dir):
-    return _stages(spark, data_dir).flag_login_rows()
+def flag_login(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).flag_login_rows()
 
 
-def classify_biz_type(spark, data_dir):
-    return _stages(spark, data_dir).biz_type_rows()
+def classify_biz_type(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).biz_type_rows()
 
 
-def propagate_device_login(spark, data_dir):
-    return _stages(spark, data_dir).device_login_rows()
+def propagate_device_login(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).device_login_rows()
 
 
-def propagate_session_login(spark, data_dir):
-    return _stages(spark, data_dir).session_login_rows()
+def propagate_session_login(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).session_login_rows()
 
 
-def resolve_session_biz_type(spark, data_dir):
-    return _stages(spark, data_dir).session_biz_type_rows()
+def resolve_session_biz_type(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).session_biz_type_rows()
 
 
-def transaction_revenue(spark, data_dir):
-    return _stages(spark, data_dir).orders
+def transaction_revenue(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).orders
 
 
-def attach_revenue(spark, data_dir):
+def attach_revenue(spark, data_dir, window=1):
     from martlet.operators.commerce import attach_revenue as attach
 
-    s = _stages(spark, data_dir)
+    s = _stages(spark, data_dir, window)
     return attach(s.normalized, s.orders).select(*IDENTITY, "transaction_id", "revenue")
 
 
-def enrich_events(spark, data_dir):
-    return _stages(spark, data_dir).enriched
+def enrich_events(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).enriched
 
 
-def dedup_events(spark, data_dir):
-    return _stages(spark, data_dir).dedup
+def dedup_events(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).dedup
 
 
-def first_add_to_cart(spark, data_dir):
-    return _stages(spark, data_dir).carts
+def first_add_to_cart(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).carts
 
 
-def purchase_history(spark, data_dir):
-    return _stages(spark, data_dir).history
+def purchase_history(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).history
 
 
-def attribute_cart_division(spark, data_dir):
-    return _stages(spark, data_dir).cart_attributed.select(*IDENTITY, "biz_type", "product_division", "atc_time")
+def attribute_cart_division(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).cart_attributed.select(*IDENTITY, "biz_type", "product_division", "atc_time")
 
 
-def attach_purchase_history(spark, data_dir):
-    return _stages(spark, data_dir).fact.select(*FACT_COLUMNS)
+def attach_purchase_history(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).fact.select(*FACT_COLUMNS)
 
 
-def purchase_multiplicity(spark, data_dir):
-    return _stages(spark, data_dir).purchase_count_rows()
+def purchase_multiplicity(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).purchase_count_rows()
 
 
-def event_duration(spark, data_dir):
-    return _stages(spark, data_dir).duration_rows()
+def event_duration(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).duration_rows()
 
 
-def calendar_keys(spark, data_dir):
-    return _stages(spark, data_dir).calendar()
+def calendar_keys(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).calendar()
 
 
-def flag_first_open_session(spark, data_dir):
-    return _stages(spark, data_dir).first_open_sessions()
+def flag_first_open_session(spark, data_dir, window=1):
+    return _stages(spark, data_dir, window).first_open_sessions()
 
 
-def event_fact(spark, data_dir):
+def event_fact(spark, data_dir, window=1):
     """The weighted fact rows every report reads, with their calendar keys.
 
     One row per distinct event and division (per cart row for cart and checkout
@@ -426,7 +441,7 @@ def event_fact(spark, data_dir):
     """
     from martlet.operators.periods import month_key, week_key
 
-    f = EventFact(_log(spark, data_dir), _window(spark, data_dir))
+    f = EventFact(_log(spark, data_dir), _window(spark, data_dir, window))
     day = F.to_date("event_date", "yyyy-MM-dd")
     return f.rows.select(
         "*",
@@ -457,12 +472,12 @@ def stage_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 # ------------------------------------------------------- funnel and approx
-def channel_daily_funnel(spark, data_dir):
-    return funnel.channel_daily_funnel(_log(spark, data_dir), _window(spark, data_dir))
+def channel_daily_funnel(spark, data_dir, window=1):
+    return funnel.channel_daily_funnel(_log(spark, data_dir), _window(spark, data_dir, window))
 
 
-def approx_channel_funnel(spark, data_dir):
-    return funnel.approx_channel_funnel(_log(spark, data_dir), _window(spark, data_dir))
+def approx_channel_funnel(spark, data_dir, window=1):
+    return funnel.approx_channel_funnel(_log(spark, data_dir), _window(spark, data_dir, window))
 
 
 def approx_active_users(spark, data_dir):
@@ -471,42 +486,41 @@ def approx_active_users(spark, data_dir):
 
 # ------------------------------------------------------------- ingestion
 def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the raw log, quarantine bad rows, write good rows by `event_day`
+    """Validate the raw log, quarantine bad rows, write good rows to the event table
     together with the daily purchase-day table the reports' history step reads."""
-    return ingest.ingest_events(
-        _log(spark, data_dir),
-        output_path(spark, data_dir, "events", out_dir),
-        output_path(spark, data_dir, "events_quarantine", out_dir),
-        output_path(spark, data_dir, "purchase_days", out_dir),
-    )
+    table = output_path(spark, data_dir, "events", out_dir)
+    good = ingest.ingest_events(_log(spark, data_dir), table, output_path(spark, data_dir, "events_quarantine", out_dir))
+    ingest.write_purchase_days(spark, table, output_path(spark, data_dir, "purchase_days", out_dir))
+    return good
 
 
 def ingest_late_batches(spark: SparkSession, data_dir: str, batch: int | None = None, out_dir: str | None = None) -> DataFrame:
-    """Validate late batches and append their good rows to the late-event table.
+    """Validate late batches and append their good rows to the event table.
 
-    With `batch`, only that batch is loaded; otherwise every delivered batch, in
-    load order, each replacing its own partition.  Returns the good rows loaded.
+    With `batch`, only that batch is loaded; otherwise every delivered batch, each
+    replacing its own partition.  Returns the good rows loaded.
     """
     late = _late(spark, data_dir)
-    table = output_path(spark, data_dir, "late_events", out_dir)
-    quarantine = output_path(spark, data_dir, "late_events_quarantine", out_dir)
-    if batch is not None:
+    table = output_path(spark, data_dir, "events", out_dir)
+    quarantine = output_path(spark, data_dir, "events_quarantine", out_dir)
+    if batch is None:
+        ingest.ingest_late_batches(late, table, quarantine)
+    else:
         ingest.ingest_late_batch(late, batch, table, quarantine)
-        return spark.read.parquet(table).filter(F.col("load_batch") == batch).select(*EVENT_COLUMNS, "loaded_at", "load_batch")
-    good, bad = ingest.validate_events(late)
-    replace_partitions(good, table, ["load_batch"])
-    replace_partitions(bad, quarantine, ["load_batch"])
-    return spark.read.parquet(table).select(*EVENT_COLUMNS, "loaded_at", "load_batch")
+    ingest.write_purchase_days(spark, table, output_path(spark, data_dir, "purchase_days", out_dir))
+    loaded = F.col("load_batch") > 0 if batch is None else F.col("load_batch") == batch
+    return ingest.read_event_table(spark, table).filter(loaded).select(*EVENT_COLUMNS, "loaded_at", "load_batch")
 
 
 def merge_late_events(spark: SparkSession, data_dir: str, cutoff: int | None = None, out_dir: str | None = None) -> DataFrame:
     """The corrected log: distinct rows of the log and good late rows up to `cutoff`,
-    kept as a table partitioned by `event_date` with a ledger of merged batches."""
-    return ingest.merge_pending_batches(
+    kept as a table partitioned by `event_date` with a ledger of what was merged."""
+    name = f"merged_log_{'all' if cutoff is None else cutoff}"
+    return ingest.merge_changed_dates(
         _log(spark, data_dir),
         _late(spark, data_dir),
-        output_path(spark, data_dir, f"merged_log_{cutoff or 'all'}", out_dir),
-        output_path(spark, data_dir, f"merged_log_{cutoff or 'all'}_batches", out_dir),
+        output_path(spark, data_dir, name, out_dir),
+        output_path(spark, data_dir, f"{name}_ledger", out_dir),
         cutoff,
     )
 
@@ -514,29 +528,18 @@ def merge_late_events(spark: SparkSession, data_dir: str, cutoff: int | None = N
 def restate_traffic_mart(spark: SparkSession, data_dir: str, cutoff: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Recompute, over the merged log, every window whose dates received new rows.
 
-    Whole windows are recomputed and written as partition `window_id=<id>`;
-    unaffected windows are left as they are and return no rows.
+    Each affected window replaces its partition of the table that
+    `traffic_mart_by_window` writes; the other windows stay as they are and return
+    no rows.
     """
-    log = _log(spark, data_dir)
     merged = merge_late_events(spark, data_dir, cutoff, out_dir)
-    new = ingest.new_late_rows(log, _late(spark, data_dir), cutoff)
-    from martlet.sources.events import event_day
-
-    days = {r.d for r in new.select(event_day("event_date").alias("d")).distinct().collect() if r.d is not None}
-    affected = [w for w in windows_of(spark, f"{data_dir}/extract_windows.parquet") if any(w.start <= d <= w.end for d in days)]
-    path = output_path(spark, data_dir, f"restated_mart_{cutoff or 'all'}", out_dir)
-    results = []
-    schema = TrafficReport(merged, ReportWindow.of("2024-10-02")).traffic_mart.withColumn(
-        "window_id", F.lit(None).cast("bigint")
-    ).schema
-    for w in affected:
-        rows = TrafficReport(merged, w).traffic_mart.withColumn("window_id", F.lit(w.window_id).cast("bigint"))
-        replace_partitions(rows, path, ["window_id"])
-        results.append(w.window_id)
-    if not results:
-        return spark.createDataFrame([], schema).select("window_id", *REPORT_COLUMNS)
-    table = spark.read.schema(schema).parquet(path)
-    return table.filter(F.col("window_id").isin(results)).select("window_id", *REPORT_COLUMNS)
+    new = ingest.new_late_rows(_log(spark, data_dir), _late(spark, data_dir), cutoff)
+    windows = windows_of(spark, f"{data_dir}/extract_windows.parquet")
+    bounds = spark.createDataFrame([(w.window_id, w.start, w.end) for w in windows], "window_id bigint, start date, end date")
+    days = new.select(event_day("event_date").alias("day")).distinct()
+    hit = bounds.join(days, F.col("day").between(F.col("start"), F.col("end")), "left_semi").select("window_id")
+    affected = {r.window_id for r in hit.collect()}
+    return _write_windows(spark, data_dir, merged, [w for w in windows if w.window_id in affected], out_dir)
 
 
 # -------------------------------------------------------------- streaming

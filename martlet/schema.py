@@ -106,3 +106,9 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
             problems.append(f"{f.name} is {have[f.name].simpleString()}, expected {f.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
+
+#: Types of the report's columns.
+REPORT_SCHEMA = ", ".join(
+    f"{c} {'string' if c in REPORT_COLUMNS[:8] else 'decimal(25,0)' if c == 'revenue' else 'bigint'}"
+    for c in REPORT_COLUMNS
+)

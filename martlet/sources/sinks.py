@@ -59,6 +59,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str] | tuple
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: object, partition_by: tuple[str, ...] = ()) -> None:
+    """Write `df` as the whole partition `column=value` of the table at `path`; what
+    it held before goes, also where `df` has no rows for it."""
+    (
+        df.drop(column)
+        .hint("rebalance", *partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by)
+        .parquet(f"{path}/{column}={value}")
+    )
+
+
 def write_mart(report: DataFrame, path: str) -> None:
     """Write a daily report partitioned by `event_date_local`, replacing exactly its dates."""
     replace_partitions(report, path, ["event_date_local"])

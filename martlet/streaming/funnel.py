@@ -6,23 +6,22 @@ updates its date's figures whenever it arrives, so the final tables do not
 depend on arrival order.
 
 * Active devices: streaming de-duplication on (date, platform, device) followed
-  by a count per (date, platform); the result is small (dates x platforms), so
-  each trigger replaces the output table with the complete result.
+  by a count per (date, platform).  Each trigger writes the complete result, which
+  is small (dates x platforms), as a version of its own; readers take the newest.
 * Channel funnel: a session's channel depends on its first campaign touch,
   which can arrive after the session's other rows, and Spark cannot chain the
-  two aggregations in one streaming query.  Each micro-batch therefore merges
-  its rows into two state tables - first touch per session (partitioned by a
-  hash bucket of the session) and step flags per (date, session) (partitioned
-  by date) - rewriting only the partitions it touches, and then recomputes the
-  funnel of the dates it affected.  Min and max merges are idempotent, so a
-  replayed batch changes nothing.
+  two aggregations in one streaming query.  Each micro-batch therefore appends
+  its own first touches and its visit flags to two state tables, as partitions
+  named by the batch, and computes the funnel anew for the dates it affects: those
+  of its rows, and those of sessions whose first touch it moves.  No state is
+  rewritten, and a replayed batch replaces just what it wrote before.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martlet.config import ACTIVE_EVENT
 from martlet.functions.rules import DEFAULT_CHANNEL, channel_of
@@ -30,51 +29,21 @@ from martlet.operators.attribution import touch_struct
 from martlet.operators.cleaning import drop_noise_events
 from martlet.plans.funnel import FUNNEL_STEPS, visit_flags
 from martlet.sources.ingest import validate_events
-from martlet.sources.sinks import replace_partitions
+from martlet.sources.sinks import replace_partition, replace_partitions
 from martlet.streaming.ingest import event_stream
 
-TOUCH_BUCKETS = 64
-FLAG_SCHEMA = "max_session_id string, " + ", ".join(f"{s} boolean" for s in FUNNEL_STEPS) + ", event_date string"
+TOUCH_KEY = "max_session_id"
 FUNNEL_SCHEMA = "channel_group3 string, " + ", ".join(f"{s} bigint" for s in FUNNEL_STEPS) + ", event_date string"
 
 
-def corrected_stream(spark: SparkSession, log_path: str, late_path: str) -> DataFrame:
+def corrected_stream(spark: SparkSession, log_path: str, late_path: str, max_files: int | None = None) -> DataFrame:
     """On-time and good late rows as one stream (duplicates are harmless downstream)."""
-    log = event_stream(spark, log_path, late=False)
-    late = event_stream(spark, late_path, late=True)
+    log = event_stream(spark, log_path, late=False, max_files=max_files)
+    late = event_stream(spark, late_path, late=True, max_files=max_files)
     good_late, _ = validate_events(late)
     return log.unionByName(good_late)
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """A state or output table, or None before its first write.  Partition columns
-    are read with their declared types, never inferred."""
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        df = reader.parquet(path)
-        df.schema
-        return df if schema is None or _has_files(spark, path) else None
-    except AnalysisException:
-        return None
-
-
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _run(query, timeout_s: int) -> None:
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # ------------------------------------------------------------ active devices
 def daily_active_devices(rows: DataFrame) -> DataFrame:
     """Distinct non-NULL devices with a user_engagement row per (stored date, platform)."""
@@ -83,104 +52,92 @@ def daily_active_devices(rows: DataFrame) -> DataFrame:
 
 
 def run_active_devices_stream(
-    spark: SparkSession, log_path: str, late_path: str, table: str, checkpoint: str, timeout_s: int = 600
+    spark: SparkSession, log_path: str, late_path: str, table: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
+    """Process all files that have arrived; returns the newest version of the counts."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        replace_partition(batch, table, "version", batch_id)
 
-    q = (
-        daily_active_devices(corrected_stream(spark, log_path, late_path))
+    (
+        daily_active_devices(corrected_stream(spark, log_path, late_path, max_files))
         .writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    _run(q, timeout_s)
-    return spark.read.parquet(table)
+    versions = spark.read.schema("event_date string, platform string, active_devices bigint, version bigint").parquet(table)
+    newest = versions.agg(F.max("version").alias("version"))
+    return versions.join(newest, "version", "left_semi").drop("version")
 
 
 # ------------------------------------------------------------ channel funnel
-def _merge_touches(batch: DataFrame, path: str) -> DataFrame:
-    """Merge the batch's first touches into the touch table; returns the sessions touched."""
-    spark = batch.sparkSession
-    new = (
-        batch.filter(F.col("cid").isNotNull() & F.col("max_session_id").isNotNull())
-        .groupBy("max_session_id")
-        .agg(F.min(touch_struct()).alias("touch"))
-        .withColumn("bucket", F.pmod(F.xxhash64("max_session_id"), F.lit(TOUCH_BUCKETS)))
-    ).checkpoint(eager=True)
-    buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
-    if not buckets:
-        return new.select("max_session_id")
-    old = _read(spark, path)
-    merged = new
-    if old is not None:
-        merged = old.filter(F.col("bucket").isin(buckets)).unionByName(new)
-    merged = merged.groupBy("bucket", "max_session_id").agg(F.min("touch").alias("touch")).checkpoint(eager=True)
-    replace_partitions(merged.select("max_session_id", "touch", "bucket"), path, ["bucket"])
-    return new.select("max_session_id")
-
-
-def _merge_flags(batch: DataFrame, path: str) -> list[str]:
-    """Merge the batch's visit flags into the flag table; returns the dates touched."""
-    spark = batch.sparkSession
-    new = visit_flags(drop_noise_events(batch)).checkpoint(eager=True)
-    dates = [r.event_date for r in new.select("event_date").distinct().collect()]
-    if not dates:
-        return dates
-    old = _read(spark, path, FLAG_SCHEMA)
-    merged = new
-    if old is not None:
-        merged = old.filter(F.col("event_date").isin(dates)).unionByName(new)
-    merged = merged.groupBy("event_date", "max_session_id").agg(*[F.max(s).alias(s) for s in FUNNEL_STEPS])
-    replace_partitions(merged.checkpoint(eager=True), path, ["event_date"])
-    return dates
-
-
-def funnel_for_dates(flags: DataFrame, touches: DataFrame | None, dates: list[str]) -> DataFrame:
-    f = flags.filter(F.col("event_date").isin(dates))
-    if touches is not None:
-        ch = touches.select(
-            F.col("max_session_id").alias("_s"),
-            channel_of(
-                {"cid": F.col("touch.cid"), "utm_source": F.col("touch.utm_source"), "utm_medium": F.col("touch.utm_medium")}
-            ).alias("channel_group3"),
-        )
-        f = f.join(ch, f["max_session_id"] == ch["_s"], "left").drop("_s")
-    else:
-        f = f.withColumn("channel_group3", F.lit(None).cast("string"))
-    f = f.withColumn("channel_group3", F.coalesce("channel_group3", F.lit(DEFAULT_CHANNEL)))
-    return f.groupBy("event_date", "channel_group3").agg(
-        *[F.count(F.when(F.col(s), F.col("max_session_id"))).alias(s) for s in FUNNEL_STEPS]
+def _first_touches(batch: DataFrame) -> DataFrame:
+    """First campaign touch of each session in the batch."""
+    touched = batch.filter(F.col("cid").isNotNull() & F.col(TOUCH_KEY).isNotNull())
+    return touched.groupBy(TOUCH_KEY).agg(F.min(touch_struct()).alias("touch"))
+
+
+def funnel_of(flags: DataFrame, touches: DataFrame) -> DataFrame:
+    """Visits by date and first-touch channel, from state rows of any number of batches."""
+    visits = flags.groupBy("event_date", TOUCH_KEY).agg(*[F.max(s).alias(s) for s in FUNNEL_STEPS])
+    parts = {c: F.col(f"touch.{c}") for c in ("cid", "utm_source", "utm_medium")}
+    channels = (
+        touches.groupBy(F.col(TOUCH_KEY).alias("_session"))
+        .agg(F.min("touch").alias("touch"))
+        .select("_session", channel_of(parts).alias("channel_group3"))
+    )
+    return (
+        visits.join(channels, F.col(TOUCH_KEY) == F.col("_session"), "left")
+        .withColumn("channel_group3", F.coalesce("channel_group3", F.lit(DEFAULT_CHANNEL)))
+        .groupBy("event_date", "channel_group3")
+        .agg(*[F.count(F.when(F.col(s), F.col(TOUCH_KEY))).alias(s) for s in FUNNEL_STEPS])
     )
 
 
 def run_channel_funnel_stream(
-    spark: SparkSession, log_path: str, late_path: str, state_dir: str, table: str, checkpoint: str, timeout_s: int = 900
+    spark: SparkSession,
+    log_path: str,
+    late_path: str,
+    state_dir: str,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = None,
 ) -> DataFrame:
+    """Process all files that have arrived; returns the funnel of all dates so far."""
     touch_path, flag_path = f"{state_dir}/touches", f"{state_dir}/visit_flags"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        touched = _merge_touches(batch, touch_path)
-        dates = set(_merge_flags(batch, flag_path))
-        flags = _read(spark, flag_path, FLAG_SCHEMA)
-        if flags is None:
-            return
-        # Dates of sessions whose first touch may have changed.
-        changed = flags.join(touched, "max_session_id", "left_semi").select("event_date").distinct()
-        dates |= {r.event_date for r in changed.collect()}
-        if dates:
-            out = funnel_for_dates(flags, _read(spark, touch_path), sorted(dates))
-            replace_partitions(out.checkpoint(eager=True), table, ["event_date"])
-
-    q = (
-        corrected_stream(spark, log_path, late_path)
+        new_touches, new_flags = _first_touches(batch), visit_flags(drop_noise_events(batch))
+        replace_partition(new_touches, touch_path, "batch", batch_id)
+        replace_partition(new_flags, flag_path, "batch", batch_id)
+
+        def state(schema: T.StructType, path: str) -> DataFrame:
+            rows = spark.read.schema(T.StructType(list(schema)).add("batch", T.LongType())).parquet(path)
+            return rows.filter(F.col("batch") <= batch_id)
+
+        touches, flags = state(new_touches.schema, touch_path), state(new_flags.schema, flag_path)
+        own = F.col("batch") == batch_id
+        first = touches.groupBy(TOUCH_KEY).agg(
+            F.min(F.when(own, F.col("touch"))).alias("now"), F.min(F.when(~own, F.col("touch"))).alias("before")
+        )
+        moved = first.filter(F.col("now").isNotNull() & (F.col("before").isNull() | (F.col("now") < F.col("before"))))
+        dates = (
+            flags.filter(own)
+            .select("event_date")
+            .union(flags.join(moved, TOUCH_KEY, "left_semi").select("event_date"))
+            .distinct()
+        )
+        replace_partitions(funnel_of(flags.join(dates, "event_date", "left_semi"), touches), table, ["event_date"])
+
+    (
+        corrected_stream(spark, log_path, late_path, max_files)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    _run(q, timeout_s)
     return spark.read.schema(FUNNEL_SCHEMA).parquet(table).select("event_date", "channel_group3", *FUNNEL_STEPS)

@@ -22,11 +22,15 @@ from martlet.sources.sinks import replace_partitions
 STREAM_COLUMNS = EVENT_COLUMNS + ("loaded_at",)
 
 
-def event_stream(spark: SparkSession, path: str, late: bool, max_files: int = 1) -> DataFrame:
-    """File stream of event rows with the declared schema; `loaded_at` NULL for on-time rows."""
+def event_stream(spark: SparkSession, path: str, late: bool, max_files: int | None = None) -> DataFrame:
+    """File stream of event rows with the declared schema; `loaded_at` NULL for on-time rows.
+
+    A batch takes all files that have arrived, or `max_files` of them."""
     # `path` is a landing folder glob such as `<dir>/app_event_log*.parquet`.
     base = path.rsplit("/", 1)[0] if "*" in path.rsplit("/", 1)[-1] else path
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files).option("basePath", base)
+    reader = spark.readStream.option("basePath", base)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if late:
         return reader.schema(LATE_SCHEMA).parquet(path).select(*STREAM_COLUMNS)
     return reader.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
@@ -43,23 +47,23 @@ def _batch_writer(table: str, quarantine: str, source: str):
 
 
 def run_ingest_stream(
-    spark: SparkSession, path: str, late: bool, table: str, quarantine: str, checkpoint: str, timeout_s: int = 600
+    spark: SparkSession,
+    path: str,
+    late: bool,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    max_files: int | None = None,
 ) -> None:
     """Process every file available under `path`, then stop (resumable from `checkpoint`)."""
-    source = "late" if late else "log"
-    q = (
-        event_stream(spark, path, late)
-        .writeStream.foreachBatch(_batch_writer(table, quarantine, source))
+    (
+        event_stream(spark, path, late, max_files)
+        .writeStream.foreachBatch(_batch_writer(table, quarantine, "late" if late else "log"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination(timeout_s)
-    if q.isActive:
-        q.stop()
-        raise TimeoutError(f"ingest stream over {path} did not finish in {timeout_s}s")
-    if q.exception() is not None:
-        raise q.exception()
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:

@@ -48,7 +48,7 @@ def test_plan_has_no_python_and_pushes_dates(spark, data_root):
 
 def test_report_laws(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
-    rows = jobs.traffic_mart(spark, d, window_id=1).collect() + jobs.traffic_mart_by_window(spark, d).filter("window_id = 3").drop("window_id").collect()
+    rows = jobs.traffic_mart(spark, d, window=1).collect() + jobs.traffic_mart_by_window(spark, d).filter("window_id = 3").drop("window_id").collect()
     for r in rows:
         assert r.dot_com_visit == r.entry == r.shopper_visit
     total = {}
