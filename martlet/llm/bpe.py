@@ -11,6 +11,7 @@ each block, not once for each occurrence.
 from __future__ import annotations
 
 import base64
+import itertools
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters of the texts in a block, but for one text that is longer: bounds
 #: the memory of a task.
 BLOCK_CHARS = 32 << 20
-#: White space beside white space, or any but a plain space or newline.
-_IRREGULAR = re.compile(r"\s\s|[^\S \n]|\0")
+#: White space beside white space, or any but a plain space or newline, and full
+#: stops and commas after anything but a letter or number.
+_IRREGULAR = re.compile(r"\s\s|[^\S \n]|\0|[\W_][.,]")
 _SINGLE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 #: More blocks than a task ever has.
 _BLOCKS = 1 << 20
@@ -50,11 +53,13 @@ def split_words(text: str) -> list[str]:
     """Parts of a text that are encoded separately anyway; joined, they are the text.
 
     The split pattern always ends a match before a single space between visible
-    characters, and before and after such a newline.
+    characters, before and after such a newline, and between a letter or number
+    and a full stop or comma.
     """
     if _IRREGULAR.search(text):
         return _SINGLE_SPACE.split(text)
-    return [x for x in text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if x]
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(".", "\0.").replace(",", "\0,")
+    return [x for x in marked.split("\0") if x]
 
 
 class _Places(dict):
@@ -65,49 +70,49 @@ class _Places(dict):
         return place
 
 
-def _pack(places: list[int]) -> bytes:
+def _pack(numbers: Iterable[int]) -> bytes:
     """Numbers as compressed bytes, all lowest bytes first."""
-    raw = np.array(places, np.uint32).view(np.uint8).reshape(-1, 4)
-    return zlib.compress(raw.T.tobytes(), 1)
+    raw = np.array(numbers, np.uint32).view(np.uint8).reshape(-1, 4)
+    return zstandard.compress(raw.T.tobytes())
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    raw = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(raw.T).view(np.uint32).ravel()
 
 
-def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame | None, list[list[int]], int, _Places, bool]]:
-    """Rows with the places of their words, their block, its words so far, and
-    whether the block ends there: after the batch that fills it."""
+def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, _Places, pd.DataFrame]]:
+    """The block of each batch and the words of the block before it.  A block ends
+    with the batch that fills it."""
     number, size, words = 0, 0, _Places()
     for rows in batches:
-        if not len(rows):
-            continue
-        places = [[words[x] for x in split_words(text)] for text in rows["text"]]
-        block = int(rows["task"].iloc[0]) * _BLOCKS + number
-        size += rows["text"].str.len().sum()
-        full = size >= BLOCK_CHARS
-        yield rows, places, block, words, full
-        if full:
-            number, size, words = number + 1, 0, _Places()
-    if words:
-        yield None, [], block, words, True
+        if len(rows):
+            size += rows["text"].str.len().sum()
+            yield int(rows["task"].iloc[0]) * _BLOCKS + number, words, rows
+            if size >= BLOCK_CHARS:
+                number, size, words = number + 1, 0, _Places()
 
 
 def _texts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows, places, block, _, _ in _blocks(batches):
-        if rows is not None:
-            check = [zlib.crc32(x.encode("utf-8", "replace")) for x in rows["text"]]
-            yield rows[["doc_id"]].assign(block=block, places=[_pack(x) for x in places], check=check)
+    for block, words, rows in _blocks(batches):
+        yield rows[["doc_id"]].assign(
+            block=block,
+            places=[_pack([words[x] for x in split_words(text)]) for text in rows["text"]],
+            check=[zlib.crc32(text.encode("utf-8", "replace")) for text in rows["text"]],
+        )
 
 
 def _words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for _, _, block, words, full in _blocks(batches):
-        if full:
-            flat = list(words)
-            for at in range(0, len(flat), 50_000):
-                part = flat[at : at + 50_000]
-                yield pd.DataFrame({"block": block, "place": np.arange(at, at + len(part)), "word": part})
+    """The distinct words of each block, each batch sending those that it adds."""
+    for block, words, rows in _blocks(batches):
+        known = len(words)
+        for text in rows["text"]:
+            for word in split_words(text):
+                words[word]
+        added = itertools.islice(words, known, None)
+        while part := list(itertools.islice(added, 50_000)):
+            yield pd.DataFrame({"block": block, "place": np.arange(known, known + len(part)), "word": part})
+            known += len(part)
 
 
 def _take(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -116,6 +121,21 @@ def _take(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
 
 
+class _WordIds:
+    """The token ids of a block's words, by the place of the word."""
+
+    def __init__(self, words: pd.DataFrame) -> None:
+        places, sizes, self.flat = (
+            np.concatenate([_unpack(x) for x in words[c]] or [np.empty(0, np.uint32)]).astype(np.int64)
+            for c in ("places", "sizes", "ids")
+        )
+        self.sizes, self.starts = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
+        self.sizes[places], self.starts[places] = sizes, np.cumsum(sizes) - sizes
+
+    def join(self, places: np.ndarray) -> np.ndarray:
+        return _take(self.flat, self.starts[places], self.sizes[places]).astype(np.int32)
+
+
 class TokenBytes:
     """The table that decodes: the bytes of every token, by id."""
 
@@ -159,28 +179,31 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
                     }
                 )
 
-    def reassemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        table = TokenBytes(shared.value)
-        sizes, places, flat = (
-            np.concatenate([_unpack(x) for x in words[c]] or [np.empty(0, np.uint32)]).astype(np.int64)
-            for c in ("sizes", "places", "ids")
-        )
-        size_of, start_of = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
-        size_of[places], start_of[places] = sizes, np.cumsum(sizes) - sizes
-        ids, decoded = [], []
-        for packed, check in zip(texts["places"], texts["check"], strict=True):
-            of = _unpack(packed)
-            ids.append(_take(flat, start_of[of], size_of[of]).astype(np.int32))
-            decoded.append(table.decode(ids[-1]))
-            if zlib.crc32(decoded[-1]) != check:
-                raise ValueError("the documents changed between two reads; write them to a table first")
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "decoded": decoded})
-
-    kind = docs.schema[doc_id].dataType.simpleString()
+    def reassemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Rows of a block come together, its words first."""
+        table, block, words, lists = TokenBytes(shared.value), None, [], None
+        for rows in batches:
+            for (of, is_text), part in rows.groupby(["block", "is_text"]):
+                if of != block:
+                    block, words, lists = of, [], None
+                if not is_text:
+                    words.append(part[["places", "sizes", "ids"]])
+                    continue
+                lists = lists or _WordIds(pd.concat(words) if words else part.iloc[:0])
+                for start in range(0, len(part), 500):
+                    texts = part.iloc[start : start + 500]
+                    ids = [lists.join(_unpack(x)) for x in texts["places"]]
+                    decoded = [table.decode(x) for x in ids]
+                    if [zlib.crc32(x) for x in decoded] != texts["check"].tolist():
+                        raise ValueError("the documents changed between two reads; write them to a table first")
+                    yield pd.DataFrame({"doc_id": texts["doc_id"].to_numpy(), "ids": ids, "decoded": decoded})
+
     rows = docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.spark_partition_id().alias("task")
+        F.col(doc_id).cast("string").alias("doc_id"),
+        F.coalesce(text, F.lit("")).alias("text"),
+        F.spark_partition_id().alias("task"),
     )
-    texts = rows.mapInPandas(_texts, f"doc_id {kind}, block long, places binary, check long")
+    texts = rows.mapInPandas(_texts, "doc_id string, block long, places binary, check long")
     words = (
         rows.mapInPandas(_words, "block long, place int, word string")
         .repartition(F.col("word"))
@@ -188,8 +211,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
         .mapInPandas(encode, "block long, places binary, sizes binary, ids binary")
     )
     return (
-        texts.groupBy("block")
-        .cogroup(words.groupBy("block"))
-        .applyInPandas(reassemble, f"doc_id {kind}, ids array<int>, decoded binary")
-        .withColumnRenamed("doc_id", doc_id)
+        texts.withColumn("is_text", F.lit(True))
+        .unionByName(words.withColumn("is_text", F.lit(False)), allowMissingColumns=True)
+        .repartition(F.col("block"))
+        .sortWithinPartitions("block", "is_text")
+        .mapInPandas(reassemble, "doc_id string, ids array<int>, decoded binary")
+        .select(F.col("doc_id").cast(docs.schema[doc_id].dataType).alias(doc_id), "ids", "decoded")
     )
