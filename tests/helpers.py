@@ -1,13 +1,12 @@
-"""Builders for small event logs and a DuckDB runner for the plain SQL statements."""
+"""Builders for small event logs."""
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.schema import EVENT_COLUMNS, EVENT_SCHEMA, WINDOW_SCHEMA
+from martlet.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 T0 = datetime(2024, 10, 2, 12, 0, 0)
 EPOCH = datetime(1970, 1, 1)
@@ -48,24 +47,6 @@ def events_df(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[c] for c in EVENT_COLUMNS) for r in rows], EVENT_SCHEMA)
 
 
-def windows_df(spark: SparkSession, start: str, end: str) -> DataFrame:
-    return spark.createDataFrame([(1, date.fromisoformat(start), date.fromisoformat(end), "test")], WINDOW_SCHEMA)
-
-
-def duckdb_rows(sql: str, tables: dict[str, DataFrame]) -> list[tuple]:
-    con = duckdb.connect()
-    for name, df in tables.items():
-        pdf = df.toPandas()
-        con.register(f"{name}_pdf", pdf)
-        cols = ", ".join(f'CAST("{f.name}" AS {_duck_type(f.dataType.simpleString())}) AS "{f.name}"' for f in df.schema.fields)
-        con.execute(f"CREATE VIEW {name} AS SELECT {cols} FROM {name}_pdf")
-    return con.execute(sql).fetchall()
-
-
-def _duck_type(t: str) -> str:
-    return {"string": "VARCHAR", "bigint": "BIGINT", "timestamp_ntz": "TIMESTAMP", "date": "DATE"}.get(t, t.upper())
-
-
 def normalize(rows) -> list[tuple]:
     """Rows as comparable tuples: decimals as ints, Row objects as tuples."""
     from decimal import Decimal

@@ -1,29 +1,26 @@
 """Hand-computed scenarios on small event logs built by the tests.
 
 Each scenario checks figures worked out by hand and, for the default options,
-that the report equals the plain SQL statement run by DuckDB with every join
-copy materialised.
+that all counts equal those taken one by one from the fact rows.
 """
 
 import pytest
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
-from martlet.plans import report_sql
 from martlet.plans.reports import TrafficReport
 from martlet.plans.stages import MartStages
+from martlet.sources.events import read_events
 
-from helpers import buy, duckdb_rows, event, events_df, normalize, windows_df
+from brute_force import assert_counts
+from helpers import buy, event, events_df
 
 
-def run(spark, rows, start="2024-10-02", end=None, options=None, check_oracle=True):
-    end = end or start
-    ev = events_df(spark, rows)
-    report = TrafficReport(ev, ReportWindow.of(start, end), options).traffic_mart
-    got = report.collect()
-    if check_oracle and options is None:
-        expected = duckdb_rows(report_sql.TRAFFIC_MART_SQL, {"app_event_log": ev, "extract_windows": windows_df(spark, start, end)})
-        assert normalize(got) == normalize(expected)
+def run(spark, rows, start="2024-10-02", end=None, options=None, check_counts=True):
+    report = TrafficReport(events_df(spark, rows), ReportWindow.of(start, end or start), options)
+    got = report.traffic_mart.collect()
+    if check_counts and options is None:
+        assert_counts(report)
     return {(r.event_date_local, r.biz_type, r.platform, r.product_division, r.channel_group3): r.asDict() for r in got}
 
 
@@ -227,7 +224,7 @@ def test_repeated_rows_change_nothing(spark):
         event("viewing_cart", 3),
         buy("tv-55", "t1", 4),
     ]
-    assert run(spark, rows) == run(spark, rows + rows[1:], check_oracle=False)
+    assert run(spark, rows) == run(spark, rows + rows[1:], check_counts=False)
 
 
 def test_corrected_revenue_counts_each_order_once(spark):
@@ -245,3 +242,62 @@ def test_corrected_report_counts_guest_orders(spark):
     rows = [buy("tv-55", "t1", 1, user_id=None), event("purchase", 2, line_items="mob-1", transaction_id="t2", value="250")]
     t = total(run(spark, rows, options=MartOptions(guest_orders=True)))
     assert (t["order_visit"], t["orders"], t["revenue"]) == (1, 2, 1250)
+
+
+def test_buyers_are_new_or_returning_but_not_both(spark):
+    """Two orders at one instant make a repeat purchase, a third one later does not."""
+    rows = [buy("tv-55", "t1", 1), buy("tv-55", "t2", 1), buy("tv-55", "t3", 9)]
+    t = total(run(spark, rows, options=MartOptions(exclusive_buyers=True)))
+    assert (t["adobe_app_new_ordered_visitor"], t["adobe_app_exist_ordered_visitor"]) == (0, 1)
+
+
+def test_session_seconds_keep_a_null_platform(spark):
+    start = event("session_start", 0, platform=None)
+    end = event("view_item", 40, item_id="tv-55", platform=None)
+    end["min_event_timestamp_micros"] -= 30_000_000
+    report = TrafficReport(
+        events_df(spark, [start, end]), ReportWindow.of("2024-10-02"), MartOptions(session_seconds=True), with_history=False
+    )
+    assert {(r.platform, r.product_division, r.time_spent) for r in report.time_spent.collect()} == {
+        (None, "VD", 30),
+        (None, "Others", 30),
+        (None, "ALL", 30),
+    }
+
+
+def test_bad_amount_without_an_order_id_fails_the_report(spark):
+    with pytest.raises(Exception, match="order amount is not a number"):
+        run(spark, [buy("tv-55", None, 1, value="N/A")])
+
+
+def test_outer_white_space_of_amounts_is_ignored(spark):
+    assert total(run(spark, [buy("tv-55", "t1", 1, value="\t1,250\n")]))["revenue"] == 1250
+
+
+def test_devices_by_login_install_and_first_open(spark):
+    rows = [
+        event("first_open", 0),
+        event("user_engagement", 1),
+        event("app_remove", 2, app_instance_id="d2", max_session_id="s2"),
+        event("user_engagement", 3, app_instance_id="d2", max_session_id="s2"),
+        event("login", 4, app_instance_id="d3", max_session_id="s3"),
+    ]
+    t = total(run(spark, rows))
+    names = ("app_install", "adobe_app_active_user", "adobe_app_new_active_user", "adobe_app_login_unique_visitor")
+    assert [t[n] for n in names] == [1, 2, 1, 1]
+
+
+@pytest.mark.parametrize("window", [ReportWindow.of("2024-10-01", "2024-10-31"), ReportWindow.of("2024-12-28", "2025-01-03")])
+def test_counts_on_the_sample(spark, data_root, window):
+    events = read_events(spark, f"{data_root}/sf0.01/app_event_log.parquet")
+    assert_counts(TrafficReport(events, window))
+
+
+def test_counts_do_not_read_the_history(spark, data_root):
+    events = read_events(spark, f"{data_root}/sf0.001/app_event_log.parquet")
+    window = ReportWindow.of("2024-10-01", "2024-10-31")
+    scans = [
+        TrafficReport(events, window, with_history=x).fact.cube_plan._jdf.queryExecution().optimizedPlan().toString()
+        for x in (True, False)
+    ]
+    assert ["2022-10-01" in x for x in scans] == [True, False]
