@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
-from martlet.plans import funnel
+from martlet.plans import behaviour, funnel
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
@@ -484,6 +484,35 @@ def approx_active_users(spark, data_dir):
     return funnel.approx_active_users(_log(spark, data_dir))
 
 
+# ---------------------------------------------------- devices and products
+OCTOBER = ReportWindow.of("2024-10-01", "2024-10-31")
+
+
+def tagging_coverage_daily(spark, data_dir):
+    """Missing tags by day and event type, to see from when on figures can be trusted."""
+    return behaviour.tagging_coverage(_log(spark, data_dir))
+
+
+def install_retention(spark, data_dir):
+    """Devices of each install day still active on each later day."""
+    return behaviour.install_retention(_log(spark, data_dir))
+
+
+def abandoned_carts(spark, data_dir, window=OCTOBER):
+    """Products put in the cart and not bought since, for reminders."""
+    return behaviour.abandoned_carts(_log(spark, data_dir), _window(spark, data_dir, window))
+
+
+def product_funnel_daily(spark, data_dir, window=OCTOBER):
+    """Visits that viewed, carted and ordered each product, by day."""
+    return behaviour.product_funnel(_log(spark, data_dir), _window(spark, data_dir, window))
+
+
+def buyer_history_daily(spark, data_dir):
+    """New and returning buyers of every day, each judged by its own two years before."""
+    return behaviour.buyer_history(_log(spark, data_dir))
+
+
 # ------------------------------------------------------------- ingestion
 def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw log, quarantine bad rows, write good rows to the event table
