@@ -51,31 +51,25 @@ def _token_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
 
 
 def _summaries(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Size, signature and first tokens by hash of each set; the tokens only once
-    for equal sets of a task."""
+    """Size and signature of each set."""
+    for rows in batches:
+        found = [(len(x), _signature(x) if len(x) else 0) for x in _token_sets(rows["text"])]
+        yield rows[["doc_id"]].assign(size=[x[0] for x in found], signature=[x[1] for x in found])
+
+
+def _first_tokens(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The first tokens by hash of each set; equal sets of a task count once."""
     seen: set[int] = set()
     for rows in batches:
         for start in range(0, len(rows), 2000):
-            part = rows.iloc[start : start + 2000]
-            sizes, signatures, needs, firsts = [], [], [], []
-            for tokens in _token_sets(part["text"]):
+            found = []
+            for tokens in _token_sets(rows["text"].iloc[start : start + 2000]):
                 size = len(tokens)
                 signature = _signature(tokens) if size else 0
-                new = size > 0 and signature not in seen
-                seen.add(signature)
-                sizes.append(size)
-                signatures.append(signature)
-                needs.append(1 + size * PERCENT // 100 // EXTRA)
-                firsts.append(tokens[: size - _least_common(size) + 1 + size // EXTRA] if new else None)
-            yield pd.DataFrame(
-                {
-                    "doc_id": part["doc_id"].to_numpy(),
-                    "size": sizes,
-                    "signature": signatures,
-                    "need": needs,
-                    "firsts": pd.Series(firsts, dtype=object),
-                }
-            )
+                if size and signature not in seen:
+                    seen.add(signature)
+                    found.append((signature, tokens[: size - _least_common(size) + 1 + size // EXTRA]))
+            yield pd.DataFrame(found, columns=["signature", "tokens"])
 
 
 def _whole_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,6 +96,7 @@ def _in_other_sets(postings: DataFrame) -> DataFrame:
             }
         )
         .filter("low <> high")
+        .drop("low", "high")
     )
 
 
@@ -185,15 +180,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     kind = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     summaries = scratch.table(
-        texts.mapInPandas(_summaries, f"doc_id {kind}, size int, signature long, need int, firsts array<long>"),
-        "summaries",
+        texts.mapInPandas(_summaries, f"doc_id {kind}, size int, signature long"), "summaries"
+    )
+    sizes = summaries.filter("size > 0").select("signature", "size").distinct()
+    first_by_hash = texts.mapInPandas(_first_tokens, "signature long, tokens array<long>").select(
+        "signature", F.explode("tokens").alias("token")
     )
-    first_by_hash = summaries.select("signature", "need", F.explode("firsts").alias("token"))
+    # Of its first tokens, a set shares so many with one that has at least 80 % of its size.
+    need = 1 + F.floor(F.floor(F.col("size") * PERCENT / 100) / EXTRA)
     candidates = (
-        _in_other_sets(first_by_hash).groupBy("signature", "need").agg(F.count("*").alias("n")).filter("n >= need")
+        _in_other_sets(first_by_hash)
+        .groupBy("signature")
+        .agg(F.count("*").alias("shared"))
+        .join(sizes, "signature")
+        .filter(F.col("shared") >= need)
     )
     one_text = summaries.filter("size > 0").groupBy("signature").agg(F.min("doc_id").alias("doc_id"))
-    chosen = one_text.join(candidates.select("signature").distinct(), "signature")
+    chosen = one_text.join(candidates.select("signature"), "signature")
     sets = scratch.table(
         texts.join(chosen, "doc_id").mapInPandas(_whole_sets, "signature long, size int, tokens array<long>"), "sets"
     )
@@ -202,8 +205,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     whole = Window.partitionBy("signature")
     least_common = F.ceil(F.col("size") * PERCENT / 100)
     meeting = scratch.table(
-        _in_other_sets(sets.select("signature", "size", F.explode("tokens").alias("token")))
+        _in_other_sets(sets.select("signature", F.explode("tokens").alias("token")))
         .withColumns({"rank": F.row_number().over(rare_first), "shared": F.count("*").over(whole)})
+        .join(sizes, "signature")
         .filter(F.col("rank") <= F.col("shared") - least_common + 1)
         .select("signature", "token"),
         "meeting",
