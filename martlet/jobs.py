@@ -74,20 +74,34 @@ def traffic_mart(spark: SparkSession, data_dir: str, window: int | ReportWindow
 
 
 def traffic_mart_by_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The daily report of every window, each computed on its own and written as
+    """The daily report of every window, each from its own days only and written as
     partition `window_id=<id>` (replacing only that window's earlier output)."""
     windows = windows_of(spark, f"{data_dir}/extract_windows.parquet")
     return _write_windows(spark, data_dir, _log(spark, data_dir), windows, out_dir)
 
 
+def traffic_mart_window_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The daily reports of all windows as one table, rewritten as a whole, so that
+    windows no longer listed leave nothing behind."""
+    path = output_path(spark, data_dir, "traffic_mart_window_cube", out_dir)
+    windows = windows_of(spark, f"{data_dir}/extract_windows.parquet")
+    if windows:
+        report = TrafficReport(_log(spark, data_dir), windows).traffic_mart
+    else:
+        report = spark.createDataFrame([], f"window_id bigint, {REPORT_SCHEMA}")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(f"window_id bigint, {REPORT_SCHEMA}").parquet(path)
+
+
 def _write_windows(spark, data_dir, log, windows, out_dir) -> DataFrame:
-    """Compute the report of each window over `log`, replace its partition of the
-    table that dashboards read, and return these windows' rows."""
+    """Compute the reports of these windows over `log` in one pass, replace each
+    one's partition of the table that dashboards read, and return their rows."""
     path = output_path(spark, data_dir, "traffic_mart_by_window", out_dir)
-    for w in windows:
-        replace_partition(TrafficReport(log, w).traffic_mart, path, "window_id", w.window_id)
     if not windows:
         return spark.createDataFrame([], f"window_id bigint, {REPORT_SCHEMA}")
+    reports = TrafficReport(log, windows).traffic_mart.checkpoint()
+    for w in windows:
+        replace_partition(reports.filter(F.col("window_id") == w.window_id), path, "window_id", w.window_id)
     table = spark.read.schema(f"{REPORT_SCHEMA}, window_id bigint").parquet(path)
     return table.filter(F.col("window_id").isin([w.window_id for w in windows])).select("window_id", *REPORT_COLUMNS)
 
@@ -443,7 +457,7 @@ def event_fact(spark, data_dir, window=1):
 
     f = EventFact(_log(spark, data_dir), _window(spark, data_dir, window))
     day = F.to_date("event_date", "yyyy-MM-dd")
-    return f.rows.select(
+    return f.rows.drop("window_id").select(
         "*",
         day.alias("event_date_form"),
         month_key(day).alias("event_date_mau"),

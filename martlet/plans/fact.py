@@ -1,4 +1,4 @@
-"""The event fact of one reporting window, built for scale.
+"""The event fact of one or more reporting windows, built for scale.
 
 By the report's definitions every event is joined to its session's first-add-to-cart
 rows and to every purchase day of its device, and revenue and durations are
@@ -20,10 +20,14 @@ table.  Every step is a built-in expression, aggregation or equi-join; sides tha
 are small at run time become broadcast joins through adaptive execution, and
 skewed keys (a shared test handset, NULL sessions) are split by its skew-join
 handling or absorbed by map-side partial aggregation.
+
+Several windows are computed in one pass: a narrowed row is repeated for each window
+that holds its day, and every key contains the window, so none sees another's days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from operator import and_
 
@@ -55,10 +59,10 @@ from martlet.operators.cleaning import is_noise
 from martlet.operators.commerce import history_rows
 from martlet.operators.items import ITEM_LIST_COLUMNS, is_item_row, item_array
 from martlet.operators.segments import resolved_biz_types
-from martlet.sources.events import lookback_events, window_events
+from martlet.sources.events import event_day, lookback_events, window_events
 
-# Report grain: date, business type (resolved) and platform; the country is constant.
-GRAIN = ("event_date", "biz_type", "platform")
+# Report grain: window, date, business type (resolved) and platform; the country is constant.
+GRAIN = ("window_id", "event_date", "biz_type", "platform")
 CUBE_KEY = GRAIN + ("product_division", "channel_group3", "session", "device", "order_id")
 
 SESSION_FLAGS = ("shopper", "bounce", "pdp", "atc", "cart", "checkout", "order")
@@ -89,23 +93,29 @@ def _touch(prefix: str = "") -> Column:
     return F.struct(*parts)
 
 
+def _id(window: ReportWindow) -> Column:
+    """Key of a window; a single range of dates needs no id of its own."""
+    return F.lit(window.window_id or 0).cast("bigint")
+
+
 class EventFact:
-    """Fact rows and entity cube of one window.
+    """Fact rows and entity cube of one window, or of several with different ids.
 
-    `events` is the whole event log (any dates); the window and the purchase
+    `events` is the whole event log (any dates); the windows and the purchase
     lookback are cut from it here, so date filters reach the scan.
     """
 
     def __init__(
         self,
         events: DataFrame,
-        window: ReportWindow = DEFAULT_WINDOW,
+        window: ReportWindow | Sequence[ReportWindow] = DEFAULT_WINDOW,
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
         with_history: bool = True,
     ) -> None:
         self.events = events
-        self.window = window
+        self.windows = [window] if isinstance(window, ReportWindow) else list(window)
+        self.span = ReportWindow(min(w.start for w in self.windows), max(w.end for w in self.windows))
         self.options = options or MartOptions()
         self.purchase_days = purchase_days
         self.with_history = with_history
@@ -113,7 +123,7 @@ class EventFact:
     # ------------------------------------------------------------------ rows
     @cached_property
     def window_rows(self) -> DataFrame:
-        return window_events(self.events, self.window)
+        return window_events(self.events, self.span)
 
     @cached_property
     def base(self) -> DataFrame:
@@ -127,7 +137,8 @@ class EventFact:
         ordered = F.col("event_name") == ORDER_EVENT
         if self.options.guest_orders:
             ordered = lname.isin(*PURCHASE_EVENTS)
-        return self.window_rows.select(
+        rows = self.window_rows.select(
+            event_day("event_date").alias("day"),
             "event_date",
             F.col("max_event_timestamp_micros").alias("ts"),
             F.col("min_event_timestamp_micros").alias("min_ts"),
@@ -155,6 +166,8 @@ class EventFact:
                 F.col("currentmode"), F.col("store_id"), F.col("cid"), F.col("utm_campaign"), F.col("max_event_params")
             ).alias("biz0"),
         )
+        ids = [F.when(F.col("day").between(F.lit(w.start), F.lit(w.end)), _id(w)) for w in self.windows]
+        return rows.select("*", F.explode(F.array(*ids)).alias("window_id")).filter("window_id is not null").drop("day")
 
     # --------------------------------------------------------- session level
     @cached_property
@@ -164,18 +177,18 @@ class EventFact:
         Two hops over the (session, device) pairs, which are far fewer than rows.
         """
         kept = self.base.filter(~F.col("noise"))
-        pairs = kept.groupBy("session", "device").agg(F.max("login0").alias("login0"))
+        pairs = kept.groupBy("window_id", "session", "device").agg(F.max("login0").alias("login0"))
         devices = (
             pairs.filter(F.col("device").isNotNull())
-            .groupBy("device")
+            .groupBy("window_id", "device")
             .agg(F.max("login0").alias("dev_login"))
             .filter(F.col("dev_login"))
-            .select(F.col("device").alias("_ld"))
+            .select("window_id", "device")
         )
         return (
             pairs.filter(F.col("session").isNotNull())
-            .join(devices, F.col("device") == F.col("_ld"))
-            .select(F.col("session").alias("_ls"))
+            .join(devices, ["window_id", "device"])
+            .select(F.col("window_id").alias("_lw"), F.col("session").alias("_ls"))
             .distinct()
         )
 
@@ -188,7 +201,7 @@ class EventFact:
         """
         b = self.base
         kept = ~F.col("noise")
-        sd = b.groupBy("session", "event_date").agg(
+        sd = b.groupBy("window_id", "session", "event_date").agg(
             F.min(F.when(F.col("cid").isNotNull(), _touch())).alias("touch"),
             F.min(F.when(F.col("utm_medium").isNotNull(), F.struct("est", "utm_medium"))).alias("medium_touch"),
             _any(kept & (F.col("biz0") == "SMB")).alias("smb"),
@@ -198,7 +211,7 @@ class EventFact:
         )
         sessions = (
             sd.filter(F.col("session").isNotNull())
-            .groupBy("session")
+            .groupBy("window_id", "session")
             .agg(
                 F.min("touch").alias("touch"),
                 F.min("medium_touch").alias("medium_touch"),
@@ -217,16 +230,20 @@ class EventFact:
         else:
             channel = F.when(F.col("touch").isNotNull(), ruled)
         sessions = sessions.select(
+            F.col("window_id").alias("_w"),
             F.col("session").alias("_s"),
             channel.alias("_channel"),
             F.col("smb").alias("_smb"),
             F.col("epp").alias("_epp"),
             F.col("timed").alias("_timed"),
         )
-        joined = sd.join(sessions, sd["session"] == sessions["_s"], "left").join(
-            self.logged_in_sessions, F.col("session") == F.col("_ls"), "left"
+        joined = sd.join(
+            sessions, (sd["window_id"] == sessions["_w"]) & (sd["session"] == sessions["_s"]), "left"
+        ).join(
+            self.logged_in_sessions, (F.col("window_id") == F.col("_lw")) & (F.col("session") == F.col("_ls")), "left"
         )
         return joined.select(
+            F.col("window_id").alias("_sd_window"),
             F.col("session").alias("_sd_session"),
             F.col("event_date").alias("_sd_date"),
             F.coalesce("_channel", F.lit(DEFAULT_CHANNEL)).alias("channel_group3"),
@@ -249,12 +266,12 @@ class EventFact:
         b = self.base
         if self.options.guest_orders:
             src = b.filter(F.col("lname").isin(*PURCHASE_EVENTS) & F.col("transaction_id").isNotNull())
-            return src.groupBy(F.col("transaction_id").alias("_t_id")).agg(
+            return src.groupBy(F.col("window_id").alias("_t_window"), F.col("transaction_id").alias("_t_id")).agg(
                 F.max("amount").alias("revenue")
             )
         src = b.filter(F.col("order_row"))
         return (
-            src.groupBy(F.col("transaction_id").alias("_t_id"))
+            src.groupBy(F.col("window_id").alias("_t_window"), F.col("transaction_id").alias("_t_id"))
             .agg(F.max("user_id").alias("_t_user"), F.max("amount").alias("revenue"))
             .filter(F.col("_t_id").isNotNull() & F.col("_t_user").isNotNull())
         )
@@ -266,12 +283,15 @@ class EventFact:
         from every window row that carries items, notifications included."""
         lname, lwv = F.col("lname"), F.col("lwv")
         items = self.base.filter(is_item_row(lname, lwv) & F.col("device").isNotNull() & lname.isNotNull()).select(
+            F.col("window_id").alias("_i_window"),
             F.col("ts").alias("_i_ts"),
             lname.alias("_i_name"),
             F.col("device").alias("_i_device"),
             F.explode(item_array(lname, lwv, self.options.own_item_list)).alias("item"),
         )
-        return items.select("_i_ts", "_i_name", "_i_device", division_of("item").alias("product_division")).distinct()
+        return items.select(
+            "_i_window", "_i_ts", "_i_name", "_i_device", division_of("item").alias("product_division")
+        ).distinct()
 
     # ------------------------------------------------------------ history
     @cached_property
@@ -279,14 +299,15 @@ class EventFact:
         """Purchase days per (device, history business type, platform) over the lookback.
 
         One row per key with the sorted distinct days; an array holds at most one
-        entry per lookback day, whatever the number of purchases.
+        entry per lookback day, whatever the number of purchases.  With several
+        windows it spans all their lookbacks; each takes its own days from it.
         """
         if self.purchase_days is not None:
             # Daily purchase-day table written at ingestion: prune to the lookback days.
-            lo, hi = self.window.lookback(self.options.lookback_years)
+            lo, hi = self.span.lookback(self.options.lookback_years)
             h = self.purchase_days.filter(F.col("event_day").between(F.lit(lo), F.lit(hi)))
         else:
-            lb = lookback_events(self.events, self.window, self.options.lookback_years)
+            lb = lookback_events(self.events, self.span, self.options.lookback_years)
             h = history_rows(lb)
         h = h.filter(F.col("app_instance_id").isNotNull() & F.col("platform").isNotNull())
         return (
@@ -308,16 +329,21 @@ class EventFact:
         b = self.base.filter(~F.col("noise"))
         sd = self.session_days
         rows = b.join(
-            sd, b["session"].eqNullSafe(sd["_sd_session"]) & (b["event_date"] == sd["_sd_date"]), "left"
+            sd,
+            (b["window_id"] == sd["_sd_window"])
+            & b["session"].eqNullSafe(sd["_sd_session"])
+            & (b["event_date"] == sd["_sd_date"]),
+            "left",
         )
         pass1, pass2 = resolved_biz_types(F.col("s_smb"), F.col("s_epp"), F.col("biz0"))
         rows = rows.withColumn("biz_pass1", pass1).withColumn("biz_type", pass2)
 
         orders = self.order_amounts
+        same_order = (rows["window_id"] == orders["_t_window"]) & (rows["transaction_id"] == orders["_t_id"])
         if self.options.guest_orders:
-            cond = rows["transaction_id"] == orders["_t_id"]
+            cond = same_order
         else:
-            cond = (rows["transaction_id"] == orders["_t_id"]) & (rows["user_id"] == orders["_t_user"])
+            cond = same_order & (rows["user_id"] == orders["_t_user"])
         rows = rows.join(orders, cond, "left")
         if self.options.guest_orders:
             order_id = F.when(F.col("lname").isin(*PURCHASE_EVENTS), F.col("transaction_id"))
@@ -328,7 +354,10 @@ class EventFact:
         items = self.item_divisions
         rows = rows.join(
             items,
-            (rows["ts"] == items["_i_ts"]) & (rows["lname"] == items["_i_name"]) & (rows["device"] == items["_i_device"]),
+            (rows["window_id"] == items["_i_window"])
+            & (rows["ts"] == items["_i_ts"])
+            & (rows["lname"] == items["_i_name"])
+            & (rows["device"] == items["_i_device"]),
             "left",
         ).withColumn("product_division", F.coalesce("product_division", F.lit(DEFAULT_DIVISION)))
 
@@ -336,6 +365,7 @@ class EventFact:
         # identity, so this reuses the join's partitioning.  Session, account and
         # day attributes depend on key columns only and ride along.
         return rows.select(
+            "window_id",
             "ts",
             "min_ts",
             "platform",
@@ -365,11 +395,14 @@ class EventFact:
         biz = "biz_type" if self.options.resolved_cart_segment else "biz_pass1"
         first = (
             self.enriched.filter(F.col("lname").isin(*ADD_TO_CART_EVENTS) & F.col("session").isNotNull())
-            .groupBy("event_date", "session", F.col(biz).alias("cart_biz"), "product_division", "channel_group3")
+            .groupBy("window_id", "event_date", "session", F.col(biz).alias("cart_biz"), "product_division", "channel_group3")
             .agg(F.min("ts").alias("atc_time"))
         )
         return first.groupBy(
-            F.col("event_date").alias("_c_date"), F.col("session").alias("_c_session"), F.col("cart_biz").alias("_c_biz")
+            F.col("window_id").alias("_c_window"),
+            F.col("event_date").alias("_c_date"),
+            F.col("session").alias("_c_session"),
+            F.col("cart_biz").alias("_c_biz"),
         ).agg(
             F.count(F.lit(1)).alias("n_carts"),
             F.collect_list(F.struct(F.col("product_division").alias("division"), "atc_time")).alias("carts"),
@@ -379,7 +412,7 @@ class EventFact:
     def rows(self) -> DataFrame:
         """Fact rows: distinct events with purchase multiplicity and cart attribution."""
         e = self.enriched
-        key = ("event_date", "device", "biz_pass1", "platform", "product_division", "lname", "ts")
+        key = ("window_id", "event_date", "device", "biz_pass1", "platform", "product_division", "lname", "ts")
         same = (
             e.filter(F.col("lname").isin(*PURCHASE_EVENTS))
             .groupBy(*[F.col(k).alias(f"_p_{k}") for k in key])
@@ -390,7 +423,10 @@ class EventFact:
         c = self.carts
         j = e.join(
             c,
-            (e["event_date"] == c["_c_date"]) & (e["session"] == c["_c_session"]) & (e["biz_type"] == c["_c_biz"]),
+            (e["window_id"] == c["_c_window"])
+            & (e["event_date"] == c["_c_date"])
+            & (e["session"] == c["_c_session"])
+            & (e["biz_type"] == c["_c_biz"]),
             "left",
         )
         viewing = F.col("lname").isin(*CART_ATTRIBUTED_EVENTS)
@@ -470,6 +506,10 @@ class EventFact:
         day = F.to_date("event_date", "yyyy-MM-dd")
         lo, hi = F.add_months(day, -12 * self.options.lookback_years), F.date_sub(day, 1)
         days = F.coalesce(F.col("history_days"), F.array().cast("array<date>"))
+        if len(self.windows) > 1:
+            ranges = [(_id(w), F.struct(*map(F.lit, w.lookback(self.options.lookback_years)))) for w in self.windows]
+            own = F.create_map(*[x for pair in ranges for x in pair])[F.col("window_id")]
+            days = F.filter(days, lambda d: d.between(own["col1"], own["col2"]))
         inside = F.exists(days, lambda d: d.between(lo, hi))
         outside = F.exists(days, lambda d: ~d.between(lo, hi))
         returning = (F.col("order") & inside) | F.col("buy_repeat")

@@ -9,6 +9,7 @@ rows are recomputed from the facts, never added up from division rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -113,19 +114,23 @@ def _half_even(mean: Column) -> Column:
 
 
 class TrafficReport:
-    """All reports of one window, sharing one fact and entity cube."""
+    """All reports of one window, sharing one fact and entity cube.
+
+    Given a list of windows, the daily reports hold the rows of each, told apart by
+    a first column `window_id`.
+    """
 
     def __init__(
         self,
         events: DataFrame,
-        window: ReportWindow = DEFAULT_WINDOW,
+        window: ReportWindow | Sequence[ReportWindow] = DEFAULT_WINDOW,
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
         with_history: bool = True,
     ) -> None:
         self.fact = EventFact(events, window, options, purchase_days, with_history)
         self.options = self.fact.options
-        self.window = window
+        self.labels = [] if isinstance(window, ReportWindow) else ["window_id"]
 
     # ------------------------------------------------------------- cells
     @cached_property
@@ -198,10 +203,10 @@ class TrafficReport:
 
     # ------------------------------------------------- active users, time
     def _active_by(self, key: Column, name: str) -> DataFrame:
-        per_device = self.fact.cube.groupBy("platform", "biz_type", key.alias("period"), "device").agg(
+        per_device = self.fact.cube.groupBy("window_id", "platform", "biz_type", key.alias("period"), "device").agg(
             F.max("active").alias("active")
         )
-        return per_device.groupBy("platform", "biz_type", "period").agg(_count("active", "device").alias(name))
+        return per_device.groupBy("window_id", "platform", "biz_type", "period").agg(_count("active", "device").alias(name))
 
     @cached_property
     def monthly_active(self) -> DataFrame:
@@ -257,29 +262,33 @@ class TrafficReport:
             "country_cd", F.lit(self.options.country)
         )
 
-    @cached_property
+    @property
     def daily_division_rollup(self) -> DataFrame:
         """All daily metrics per date, business type, platform and division, plus ALL."""
+        return self._rollup.select(*self.labels, *ROLLUP_COLUMNS)
+
+    @cached_property
+    def _rollup(self) -> DataFrame:
         totals = self.cells.filter(F.col("channel_group3") == TOTAL_CHANNEL).drop("channel_group3")
         joined = _join_cells(totals, self.device_cells, list(GRAIN) + ["product_division"])
-        return self._finish(joined).select(*ROLLUP_COLUMNS)
+        return self._finish(joined)
 
     @cached_property
     def total_report(self) -> DataFrame:
         """Total-channel rows with monthly, weekly and time-spent figures joined on."""
-        r = self.daily_division_rollup
+        r = self._rollup
         day = F.to_date("event_date_local", "yyyy-MM-dd")
         r = r.withColumn("_mkey", month_key(day)).withColumn("_wkey", week_key(day, self.options.iso_week_year))
         mau = self.monthly_active.withColumnRenamed("period", "_mkey")
         wau = self.weekly_active.withColumnRenamed("period", "_wkey")
         ts = self.time_spent.withColumnRenamed("event_date", "event_date_local")
         r = (
-            r.join(mau, ["platform", "biz_type", "_mkey"], "left")
-            .join(wau, ["platform", "biz_type", "_wkey"], "left")
-            .join(ts, ["event_date_local", "biz_type", "platform", "product_division"], "left")
+            r.join(mau, ["window_id", "platform", "biz_type", "_mkey"], "left")
+            .join(wau, ["window_id", "platform", "biz_type", "_wkey"], "left")
+            .join(ts, ["window_id", "event_date_local", "biz_type", "platform", "product_division"], "left")
         )
         is_all = F.col("product_division") == ALL_DIVISIONS
-        cols = []
+        cols = [F.col(c) for c in self.labels]
         for c in REPORT_COLUMNS:
             if c in ("channel_group1", "channel_group2"):
                 cols.append(F.lit("").alias(c))
@@ -300,7 +309,7 @@ class TrafficReport:
         """Per-channel rows: session funnel, orders and revenue per channel and division, plus ALL."""
         c = self._finish(self.cells.filter(F.col("channel_group3") != TOTAL_CHANNEL))
         shown = {name for name, _ in SESSION_METRICS} | {"orders", "revenue"}
-        cols = []
+        cols = [F.col(c) for c in self.labels]
         for col in REPORT_COLUMNS:
             if col in ("channel_group1", "channel_group2"):
                 cols.append(F.lit("").alias(col))
@@ -321,5 +330,5 @@ class TrafficReport:
         """Total rows and channel rows stacked, ordered by date, business type,
         platform, division and channel, NULLs last."""
         return self.total_report.unionByName(self.channel_report).orderBy(
-            *[F.col(c).asc_nulls_last() for c in REPORT_ORDER]
+            *[F.col(c).asc_nulls_last() for c in (*self.labels, *REPORT_ORDER)]
         )

@@ -54,8 +54,9 @@ def read_windows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def windows_of(spark: SparkSession, path: str) -> list[ReportWindow]:
-    """All reporting windows, ordered by id (the table is tiny: one row per window)."""
-    rows = read_windows(spark, path).orderBy("window_id").collect()
+    """All reporting windows, ordered by id (the table is tiny: one row per window).
+    Windows that start after their end hold no day and are left out."""
+    rows = read_windows(spark, path).filter("extract_startdate <= extract_enddate").orderBy("window_id").collect()
     return [ReportWindow(r.extract_startdate, r.extract_enddate, r.window_id) for r in rows]
 
 

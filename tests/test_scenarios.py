@@ -13,7 +13,7 @@ from martlet.plans.stages import MartStages
 from martlet.sources.events import read_events
 
 from brute_force import assert_counts
-from helpers import buy, event, events_df
+from helpers import buy, event, events_df, normalize
 
 
 def run(spark, rows, start="2024-10-02", end=None, options=None, check_counts=True):
@@ -301,3 +301,25 @@ def test_counts_do_not_read_the_history(spark, data_root):
         for x in (True, False)
     ]
     assert ["2022-10-01" in x for x in scans] == [True, False]
+
+
+def test_windows_computed_together_equal_each_alone(spark):
+    """Made-up purchases, carts and logins on days that only some of the windows hold."""
+    rows = [
+        buy("tv-55", "t0", 0, day="2022-10-02"),
+        buy("tv-55", "t1", 0, day="2024-09-30"),
+        event("view_item", 0, day="2024-10-01", item_id="mob-1", cid="eml-1"),
+        event("login", 1, day="2024-10-01"),
+        event("add_to_cart", 2, day="2024-10-02", item_id="tv-55", cid="sem-1"),
+        event("viewing_cart", 3, day="2024-10-02"),
+        event("user_engagement", 4, day="2024-10-02", platform=None),
+        buy("tv-55,mob-1", "t1", 5, day="2024-10-02", value="7"),
+        buy("mob-1", "t2", 0, day="2024-10-03", currentmode="b2b"),
+    ]
+    spans = [("2024-10-02", "2024-10-02"), ("2024-10-01", "2024-10-03"), ("2024-10-03", "2024-10-03"), ("2025-03-01", "2025-03-02")]
+    windows = [ReportWindow.of(*days, window_id=i) for i, days in enumerate(spans, 5)]
+    log = events_df(spark, rows)
+    together = TrafficReport(log, windows).traffic_mart.collect()
+    alone = [(w.window_id, *row) for w in windows for row in TrafficReport(log, w).traffic_mart.collect()]
+    assert len(alone) > 20
+    assert normalize(together) == normalize(alone)
