@@ -23,16 +23,17 @@ def is_plain_amount(value: Column) -> Column:
     return amount_text(value).rlike(PLAIN_DECIMAL)
 
 
-def order_amount(value: Column, strict: bool = True) -> Column:
-    """Amount as decimal(15,0), rounded half away from zero ('1,234.5' gives 1235).
+def order_amount(value: Column, strict: bool = True, kind: str = AMOUNT_TYPE) -> Column:
+    """Amount as a decimal of this kind, rounded half away from zero ('1,234.5' gives
+    1235 as decimal(15,0)).
 
     With `strict`, text that is not a number fails the job, whatever the session's
     ANSI setting; otherwise it becomes NULL.
     """
-    parsed = amount_text(value).try_cast(AMOUNT_TYPE)
+    parsed = amount_text(value).try_cast(kind)
     if not strict:
         return parsed
     return F.when(
         value.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("order amount is not a number: "), value)).cast(AMOUNT_TYPE),
+        F.raise_error(F.concat(F.lit("order amount is not a number: "), value)).cast(kind),
     ).otherwise(parsed)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
-from martlet.plans import behaviour, funnel
+from martlet.plans import behaviour, funnel, orders as order_reports
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
@@ -527,6 +527,21 @@ def buyer_history_daily(spark, data_dir):
     return behaviour.buyer_history(_log(spark, data_dir))
 
 
+def order_reconciliation(spark, data_dir, window=OCTOBER, revenue_scale=2):
+    """True amount and reported revenue of each order, and why they differ."""
+    return order_reports.reconcile_orders(_log(spark, data_dir), _window(spark, data_dir, window), revenue_scale)
+
+
+def order_channel_credit(spark, data_dir, window=OCTOBER, days=30):
+    """Orders credited to the campaigns of the weeks before, not of the visit alone."""
+    return order_reports.credit_channels(_log(spark, data_dir), _window(spark, data_dir, window), days)
+
+
+def channel_rule_impact(spark, data_dir, window=OCTOBER, revised=None):
+    """What revised channel rules would move."""
+    return funnel.rule_impact(_log(spark, data_dir), _window(spark, data_dir, window), revised)
+
+
 # ------------------------------------------------------------- ingestion
 def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw log, quarantine bad rows, write good rows to the event table

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.config import ACTIVE_EVENT, ADD_TO_CART_EVENTS, DEFAULT_WINDOW, PDP_EVENTS, PDP_WEBVIEW, PURCHASE_EVENTS, ReportWindow
-from martlet.functions.rules import DEFAULT_CHANNEL
-from martlet.operators.attribution import classify_channel, first_touch
+from martlet.functions.rules import DEFAULT_CHANNEL, Rule, compile_rules
+from martlet.operators.attribution import classify_channel, first_touch, utm_fallback_channels
 from martlet.operators.cleaning import drop_noise_events
 from martlet.operators.periods import month_key, week_key
 from martlet.sources.events import event_day, window_events
@@ -71,6 +71,40 @@ def channel_daily_funnel(events: DataFrame, window: ReportWindow = DEFAULT_WINDO
     return funnel_from_rows(window_events(events, window))
 
 
+def rule_impact(events: DataFrame, window: ReportWindow, revised: tuple[Rule, ...] | None = None) -> DataFrame:
+    """Sessions, visits and ordering visits by their present channel and the one that
+    revised rules would give.
+
+    `revised` is an ordered list, of which the first match wins; without it, sessions
+    fall back to traffic-source rules as with `MartOptions.utm_fallback`.
+    """
+    rows = window_events(events, window).filter(F.col("max_session_id").isNotNull())
+    touches = first_touch(rows)
+    if revised is None:
+        after = utm_fallback_channels(rows)
+    else:
+        after = touches.select("max_session_id", compile_rules(revised, DEFAULT_CHANNEL).alias("channel_group3"))
+    reached = visit_flags(drop_noise_events(rows)).groupBy("max_session_id").agg(
+        F.max("shopper_visit").alias("shopper"), F.max("order_visit").alias("order")
+    )
+    return (
+        rows.select("max_session_id")
+        .distinct()
+        .join(classify_channel(touches).withColumnRenamed("channel_group3", "before"), "max_session_id", "left")
+        .join(after.withColumnRenamed("channel_group3", "after"), "max_session_id", "left")
+        .join(reached, "max_session_id", "left")
+        .groupBy(
+            F.coalesce("before", F.lit(DEFAULT_CHANNEL)).alias("current_channel"),
+            F.coalesce("after", F.lit(DEFAULT_CHANNEL)).alias("revised_channel"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if("shopper").alias("shopper_visit"),
+            F.count_if("order").alias("order_visit"),
+        )
+    )
+
+
 def approx_channel_funnel(events: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:
     """The funnel with each distinct count estimated by a sketch."""
     return funnel_from_rows(window_events(events, window), approx=True)
