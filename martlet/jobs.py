@@ -473,7 +473,7 @@ def stage_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = []
     for name in MartStages.NAMES:
         path = f"{root}/{name}"
-        s[name].write.mode("overwrite").parquet(path)
+        s.store(name, path)
         out.append((name, path))
     parts = [
         spark.read.parquet(p).groupBy().count().select(F.lit(n).alias("stage"), F.lit(p).alias("path"), F.col("count").alias("rows"))

@@ -116,6 +116,12 @@ class MartStages:
             raise KeyError(name)
         return getattr(self, name)
 
+    def store(self, name: str, path: str) -> None:
+        """Write a stage; those computed later read the written table."""
+        stage = self[name]
+        stage.write.mode("overwrite").parquet(path)
+        setattr(self, name, stage.sparkSession.read.schema(stage.schema).parquet(path))
+
     # ------------------------------------------------------------ inputs
     @cached_property
     def window_rows(self) -> DataFrame:

@@ -323,3 +323,21 @@ def test_windows_computed_together_equal_each_alone(spark):
     alone = [(w.window_id, *row) for w in windows for row in TrafficReport(log, w).traffic_mart.collect()]
     assert len(alone) > 20
     assert normalize(together) == normalize(alone)
+
+
+def test_stages_after_a_stored_one_stay_the_same(spark, tmp_path):
+    rows = [
+        event("login", 0, cid="sem-1"),
+        event("add_to_cart", 1, item_id="tv-55,mob-1"),
+        event("viewing_cart", 2),
+        buy("tv-55", "t0", 0, day="2024-09-30"),
+        buy("tv-55", "t1", 3),
+    ]
+    log, window = events_df(spark, rows), ReportWindow.of("2024-10-02")
+    stored, lazy = MartStages(log, window), MartStages(log, window)
+    for name in MartStages.NAMES:
+        stored.store(name, str(tmp_path / name))
+    assert stored.fact.count() > 4
+    assert "max_event_params" not in stored.fact._jdf.queryExecution().optimizedPlan().toString()
+    for name in ("item_rows", "carts", "fact"):
+        assert normalize(stored[name].collect()) == normalize(lazy[name].collect())
