@@ -1,15 +1,18 @@
 """Passages that repeat across a corpus, removed by windows of three lines.
 
 Single lines repeat by chance or as headings; three consecutive lines that repeat
-are a copied passage.  Every window of the corpus is hashed, the first occurrence
+belong to a copied passage.  Every window of the corpus is hashed, the first occurrence
 of each hash stays, and the lines that later occurrences cover are removed.
-A line ends at a newline or after the sentence it holds, so that a passage on one
-long line is found as well as one on many.
+
+A line ends at a newline, after a sentence, and inside longer sentences at places
+that the words around them decide.  A copy is therefore cut at the same places as its
+original wherever it begins and ends, and any 50 words hold three whole lines.  Such
+lines can be short, so repeated windows count only where they join to a stretch of
+three sentences or LEAST_WORDS words.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,37 +22,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlet.llm.texts import mix
+from martlet.llm.texts import mix, shingle_hashes, word_places
 
 WINDOW = 3
-#: Shorter windows ("Yes. No. Of course.") repeat by chance.
+#: Three shorter sentences ("Yes. No. Of course.") repeat by chance.
 LEAST_CHARS = 40
-_LINE_END = re.compile(r"\n|[.!?] ")
+#: Fewer words than this, unless they are three sentences, repeat by chance.  Copies of 50 words
+#: share at least 26 in whole lines: up to 12 are lost at each end.
+LEAST_WORDS = 25
+#: Runs of _GRAM words are compared, and the smallest hash of every _REACH neighbours ends a line.
+_GRAM = 3
+_REACH = 11
+_STOPS = np.isin(np.arange(256), list(b".!?"))
+
+
+def _sentence_ends(data: bytes) -> np.ndarray:
+    raw = np.frombuffer(data, np.uint8)
+    ends = np.zeros(len(raw) + 1, bool)
+    ends[1:] = raw == ord("\n")
+    ends[2:] |= _STOPS[raw[:-1]] & (raw[1:] == ord(" "))
+    ends[-1] = len(raw) > 0
+    return np.flatnonzero(ends)
+
+
+def _inner_ends(data: bytes, sentences: np.ndarray) -> np.ndarray:
+    """Where lines end inside sentences.  Of equal hashes the first one counts; one
+    word repeated over and over has no place to cut."""
+    words, starts = word_places(data)
+    span = _REACH + _GRAM - 1
+    if len(words) < span:
+        return np.empty(0, np.int64)
+    of = np.searchsorted(sentences, starts, "right")
+    grams = shingle_hashes(words, _GRAM)
+    changes = np.concatenate([[0], np.cumsum(grams[1:] != grams[:-1])])
+    at = np.flatnonzero((of[: len(of) - span + 1] == of[span - 1 :]) & (changes[_REACH - 1 :] > changes[: len(changes) - _REACH + 1]))
+    least = np.lib.stride_tricks.sliding_window_view(grams, _REACH)[at].argmin(axis=1)
+    return starts[np.unique(at + least) + 1]
+
+
+def _line_ends(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The end of each line, and whether a sentence ends there."""
+    sentences = _sentence_ends(data)
+    ends = np.union1d(sentences, _inner_ends(data, sentences))
+    return ends, np.isin(ends, sentences, assume_unique=True)
+
+
+def _cut(data: bytes, ends: np.ndarray) -> list[bytes]:
+    places = ends.tolist()
+    return [data[a:b] for a, b in zip([0, *places], places, strict=False)]
 
 
 def split_lines(text: str) -> list[str]:
     """The lines of a text with the white space that ends them; joined, they are the text."""
-    ends = [m.end() for m in _LINE_END.finditer(text)]
-    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)], strict=True) if a < b]
+    data = text.encode("utf-8", "replace")
+    return [x.decode() for x in _cut(data, _line_ends(data)[0])]
 
 
 def _window_rows(texts: pd.Series) -> dict[str, np.ndarray]:
-    """The long enough windows of some texts: number of the text, place, two hashes."""
-    lines = [[x.rstrip() for x in split_lines(text)] for text in texts]
+    """The windows of some texts: number of the text, place, two hashes."""
+    coded = [text.encode("utf-8", "replace") for text in texts]
+    lines = [_cut(x, _line_ends(x)[0]) for x in coded]
     counts = np.array([len(x) for x in lines])
     owner = np.repeat(np.arange(len(lines)), counts)
     place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    flat = [x for of in lines for x in of]
-    sizes = np.array([len(x) for x in flat], np.int64)
-    hashes = np.array([xxhash.xxh3_64_intdigest(x.encode("utf-8", "replace")) for x in flat], np.uint64)
-    count = max(len(flat) - WINDOW + 1, 0)
-    first, second, size = np.zeros(count, np.uint64), np.zeros(count, np.uint64), np.zeros(count, np.int64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(x.rstrip()) for of in lines for x in of], np.uint64)
+    count = max(len(hashes) - WINDOW + 1, 0)
+    first, second = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
     for i in range(WINDOW):
         part = hashes[i : count + i]
         first = mix(first + part)
         second = mix(second ^ (part + np.uint64(i + 1)))
-        size += sizes[i : count + i]
-    at = np.flatnonzero((size >= LEAST_CHARS) & (owner[:count] == owner[WINDOW - 1 :][:count]))
+    at = np.flatnonzero(owner[:count] == owner[WINDOW - 1 :][:count])
     return {
         "owner": owner[at],
         "hash": first[at].view(np.int64),
@@ -67,9 +110,10 @@ def _windows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield ids.assign(**found)
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Lines that later occurrences of repeated windows cover, one row for each
-    document that has any: doc, version (hash of its text), removed (their places).
+def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Later occurrences of repeated windows, one row for each document that has any:
+    doc, version (hash of its text), places (of their first lines) and skipped (how
+    many of each one's lines stay).
 
     The first occurrence is the one with the smallest key, then the smallest
     place.  Windows that overlap their own first occurrence, as in a line repeated
@@ -87,26 +131,51 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .filter("times > 1")
     )
     same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-    start = F.when(same, F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
-    end = F.col("at") + WINDOW - 1
+    skipped = F.when(same, F.greatest(F.lit(0), F.col("first.at") + WINDOW - F.col("at"))).otherwise(0)
     return (
         windows.join(firsts, ["hash", "check"])
-        .filter(~(same & (F.col("at") == F.col("first.at"))) & (start <= end))
-        .select("doc", "version", F.explode(F.sequence(start, end)).alias("line"))
+        .filter(~(same & (F.col("at") == F.col("first.at"))))
+        .select("doc", "version", F.struct("at", skipped.cast("int").alias("skipped")).alias("window"))
         .groupBy("doc", "version")
-        .agg(F.collect_set("line").alias("removed"))
+        .agg(F.collect_set("window").alias("found"))
+        .select("doc", "version", F.col("found.at").alias("places"), F.col("found.skipped").alias("skipped"))
     )
 
 
-@F.pandas_udf(T.StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    def kept(text: str | None, gone: np.ndarray | None) -> str | None:
-        if text is None:
-            return None
-        gone = set(gone)
-        return "".join(x for i, x in enumerate(split_lines(text)) if i not in gone)
+def _is_passage(lines: list[bytes], closed: np.ndarray, start: int, end: int) -> bool:
+    """Whether lines start..end-1 are too long to repeat by chance."""
+    if sum(len(x.split()) for x in lines[start:end]) >= LEAST_WORDS:
+        return True
+    stops = [i + 1 for i in range(max(start - 1, 0), end) if closed[i]]
+    if start == 0:
+        stops.insert(0, 0)
+    sizes = [len(b"".join(lines[a:b]).rstrip().decode()) for a, b in zip(stops, stops[1:], strict=False)]
+    return any(sum(sizes[i : i + WINDOW]) >= LEAST_CHARS for i in range(len(sizes) - WINDOW + 1))
+
+
+def _rewrite(text: str, places: np.ndarray, skipped: np.ndarray) -> tuple[str, int]:
+    """The text without its repeated passages, and how many lines went."""
+    data = text.encode("utf-8", "replace")
+    ends, closed = _line_ends(data)
+    lines = _cut(data, ends)
+    found, gone = np.zeros(len(lines) + 1, bool), np.zeros(len(lines), bool)
+    for i in range(WINDOW):
+        found[places + i] = True
+        gone[places[skipped <= i] + i] = True
+    edges = np.flatnonzero(np.diff(found, prepend=False)).tolist()
+    for start, end in zip(edges[::2], edges[1::2], strict=True):
+        if not _is_passage(lines, closed, start, end):
+            gone[start:end] = False
+    return b"".join(x for x, out in zip(lines, gone.tolist(), strict=True) if not out).decode(), int(gone.sum())
+
 
-    return pd.Series([kept(*x) for x in zip(texts, removed, strict=True)], dtype=object)
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
+def _without(texts: pd.Series, places: pd.Series, skipped: pd.Series) -> pd.DataFrame:
+    rows = [
+        (text, 0) if text is None or at is None else _rewrite(text, at, less)
+        for text, at, less in zip(texts, places, skipped, strict=True)
+    ]
+    return pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,17 +187,17 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Rows that repeat both key and text count as one document and stay alike; a
     null key is a key that sorts first.
     """
-    gone = repeated_lines(docs, key, text).select(
-        F.col("doc").alias("__doc"), F.col("version").alias("__version"), F.col("removed").alias("__removed")
+    found = repeated_windows(docs, key, text).select(
+        F.col("doc").alias("__doc"), F.col("version").alias("__version"), F.struct("places", "skipped").alias("__found")
     )
-    hit = F.col("__removed").isNotNull()
+    hit = F.col("__found").isNotNull()
     joined = docs.join(
-        gone, F.col(key).eqNullSafe(F.col("__doc")) & (F.hash(text) == F.col("__version")), "left"
+        found, F.col(key).eqNullSafe(F.col("__doc")) & (F.hash(text) == F.col("__version")), "left"
     )
-    rewritten = _without(F.when(hit, F.col(text)), F.col("__removed"))
+    rewritten = _without(F.when(hit, F.col(text)), F.col("__found.places"), F.col("__found.skipped"))
     others = [c for c in docs.columns if c not in (text, "lines_removed")]
-    return joined.select(
+    return joined.select(*others, F.col(text), hit.alias("__hit"), rewritten.alias("__left")).select(
         *others,
-        F.when(hit, rewritten).otherwise(F.col(text)).alias(text),
-        F.coalesce(F.size("__removed"), F.lit(0)).cast("long").alias("lines_removed"),
+        F.when(F.col("__hit"), F.col("__left.text")).otherwise(F.col(text)).alias(text),
+        F.when(F.col("__hit"), F.col("__left.removed")).otherwise(F.lit(0)).cast("long").alias("lines_removed"),
     ).select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed")

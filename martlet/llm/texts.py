@@ -56,6 +56,16 @@ def _pieces(data: bytes) -> Iterator[bytes]:
     yield data[at:]
 
 
+def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of each word of an encoded text; here case counts."""
+    found, at = [], 0
+    for piece in _pieces(data):
+        hashes, starts = _hash_piece(piece)
+        found.append((hashes, starts + at))
+        at += len(piece)
+    return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
+
+
 def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """The word hashes of each text, in order; none for null and blank texts."""
     waiting: list[bytes] = []

@@ -1,3 +1,5 @@
+import random
+
 from martlet.llm.lines import dedup_lines, split_lines
 from tests.llm.conftest import SENTENCES
 
@@ -40,3 +42,30 @@ def test_odd_rows_stay_and_columns_keep_their_order(documents, odd_rows):
         i: t for i, t in odd_rows if i in (3, 4, 5, 6, 7, 8)
     }
     assert dedup_lines(documents([])).collect() == []
+
+
+def test_fifty_copied_words_are_found_wherever_they_begin_and_end(documents):
+    """Made-up words; the copies lie inside sentences without an end, or among short ones."""
+    draw = random.Random(5)
+
+    def words(count):
+        return [f"{draw.choice('abcdefgh')}{draw.randrange(10**6)}" for _ in range(count)]
+
+    rows, kept = [], {}
+    for i in range(0, 600, 2):
+        passage = words(50)
+        for at in range(draw.randrange(9), 50, draw.choice((4, 9, 17, 60))):
+            passage[at] += "."
+        around = [" ".join(words(draw.randrange(30))) for _ in range(4)]
+        copy = " ".join(passage)
+        rows += [(i, f"{around[0]} {copy} {around[1]}"), (i + 1, f"{around[2]} {copy} {around[3]}")]
+        kept[i + 1] = len(rows[-1][1].split()) - 25
+    found = texts(dedup_lines(documents(rows)))
+    assert all(found[i] == text for i, text in rows if i % 2 == 0)
+    assert all(len(found[i].split()) <= most for i, most in kept.items())
+
+
+def test_short_phrases_inside_sentences_stay(documents):
+    phrase = "in the northern provinces of the old kingdom and in all of its many harbour towns along the coast"
+    rows = [(1, f"Trade grew {phrase} for years."), (2, f"Nobody had expected snow {phrase} that week.")]
+    assert texts(dedup_lines(documents(rows))) == dict(rows)
