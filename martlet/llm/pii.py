@@ -6,10 +6,15 @@ each one to another value of its format.  Equal values get equal pseudonyms
 everywhere, so records stay linked across documents, and whoever holds the key can
 reverse them.  Numbers that fail validation (a 16-digit order number without a
 card's check digit, 999.1.1.1) stay as they are.
+
+Phone numbers and dates are linked across their spellings: +49 30 1234567 and
+030 1234567 get the same new number, 1980-12-31, 31.12.1980 and 12/31/1980 the same
+new day.  A date like 03/04/2020 is read day first.
 """
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import functools
 import hashlib
@@ -22,19 +27,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+_GAP = "[ \u00a0./-]"
+#: Numbers of a fixed length come first, so that they do not take in a number that follows.
+PHONES = (
+    rf"(?:\+|00)[17]{_GAP}?(?:\(\d{{3}}\)|\d{{3}}){_GAP}?\d{{3}}{_GAP}?\d{{4}}(?!\d)",
+    rf"(?:\+|00)3[34]{_GAP}?(?:\(0\){_GAP}?)?[1-9](?:{_GAP}?\d){{8}}(?!\d)",
+    rf"(?:\+|00)[1-9]\d{{0,2}}{_GAP}?(?:\(\d{{1,5}}\){_GAP}?)?\d(?:{_GAP}?\d){{4,11}}",
+    rf"(?:1{_GAP})?(?:\(\d{{3}}\){_GAP}?|[1-9]\d\d{_GAP})\d{{3}}{_GAP}\d{{4}}",
+    rf"0[1-9](?:{_GAP}\d\d){{4}}(?!\d)",
+    rf"(?:\(0[1-9]\d{{0,4}}\)|0[1-9]){_GAP}?\d(?:{_GAP}?\d){{5,9}}",
+    r"[6-9]\d\d(?: \d{3} \d{3}| \d\d \d\d \d\d)(?! ?\d)",
+)
+#: Country codes of two digits; 1 and 7 have one, all others three.
+_TWO_DIGITS = re.compile("2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 #: In this order where two patterns start at the same place.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])[0-9a-f]{40}(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]\d{2,4}){1,3}(?!\d)",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
+    "date": r"(?<!\d)(?<!\d[./-])(?:\d{4}(?P<a>[./-])\d{2}(?P=a)\d{2}|\d{1,2}(?P<b>[./-])\d{1,2}(?P=b)\d{4})(?!\d|-|[./]\d)",
+    # Up to 15 digits after 00 are a phone number.
+    "card": r"(?<![\d.+-])(?!00[1-9](?:[ -]?\d){,12}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
+    "phone": rf"(?<![\w+])(?<!\d[.,/-])(?:{'|'.join(PHONES)})(?!\d)",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{v})" for k, v in PATTERNS.items()), re.ASCII)
 _CANDIDATE = re.compile("[0-9@]")
-_FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
-_DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
+_DAYS = [
+    datetime.date.fromordinal(x)
+    for x in range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())
+]
+#: Days that could be months are permuted among themselves, so that a pseudonym is read in the same order.
+_EARLY, _LATE = [x for x in _DAYS if x.day <= 12], [x for x in _DAYS if x.day > 12]
 
 
 def permute(value: int, size: int, key: bytes, tweak: str, *, back: bool = False) -> int:
@@ -93,6 +116,45 @@ def _refill(pattern: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(left), pattern, flags=re.ASCII)
 
 
+def _other_day(found: str, key: bytes, back: bool) -> str | None:
+    """The pseudonym of a date, in its order and with its separators."""
+    parts = re.split(r"([./-])", found)
+    numbers = [int(x) for x in parts[::2]]
+    order = "ymd" if len(parts[0]) == 4 else "mdy" if numbers[1] > 12 else "dmy"
+    at = dict(zip(order, numbers, strict=True))
+    try:
+        day = datetime.date(at["y"], at["m"], at["d"])
+    except ValueError:
+        return None
+    if not _DAYS[0] <= day <= _DAYS[-1]:
+        return None
+    days = _EARLY if day.day <= 12 else _LATE
+    new = days[permute(bisect.bisect_left(days, day), len(days), key, "date", back=back)]
+    width = min(len(x) for x in parts[::2])
+    spelt = {"y": f"{new.year}", "m": f"{new.month:0{width}}", "d": f"{new.day:0{width}}"}
+    return parts[1].join(spelt[x] for x in order)
+
+
+def _other_phone(found: str, digits: str, key: bytes, back: bool) -> str | None:
+    """The pseudonym of a phone number: country code and leading zero stay, the rest
+    is permuted alike in all spellings."""
+    if not 8 <= len(digits) <= 15:
+        return None
+    start = 0
+    if found[0] == "+" or digits.startswith("00"):
+        start = 0 if found[0] == "+" else 2
+        start += 1 if digits[start] in "17" else 2 if _TWO_DIGITS.match(digits, start) else 3
+    elif len(digits) == 11 and digits[0] == "1":
+        start = 1
+    start += digits[start] == "0"
+    rest = digits[start:]
+    unit = 10 ** (len(rest) - 1)
+    # The first digit tells some national numbers from others and stays in its range.
+    low, high = next(x for x in ((0, 1), (1, 6), (6, 10)) if int(rest[0]) < x[1])
+    new = low * unit + permute(int(rest) - low * unit, (high - low) * unit, key, "phone", back=back)
+    return _refill(found, digits[:start] + str(new).zfill(len(rest)))
+
+
 def pseudonym(kind: str, found: str, key: bytes, *, back: bool = False) -> str | None:
     """The pseudonym of a value, or with `back` the value of a pseudonym; None if
     it is no valid value of its kind."""
@@ -110,20 +172,9 @@ def pseudonym(kind: str, found: str, key: bytes, *, back: bool = False) -> str |
         number = permute(int.from_bytes(bytes(octets), "big"), 2**32, key, kind, back=back)
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "date":
-        try:
-            day = datetime.date.fromisoformat(found).toordinal() - _FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < _DAYS:
-            return None
-        return datetime.date.fromordinal(permute(day, _DAYS, key, kind, back=back) + _FIRST_DAY).isoformat()
+        return _other_day(found, key, back)
     if kind == "phone":
-        if not 8 <= len(digits) <= 15:
-            return None
-        code = re.match(r"\+\d+", found, re.ASCII).end()
-        rest = re.sub(r"[^0-9]", "", found[code:])
-        new = permute(int(rest), 10 ** len(rest), key, found[:code], back=back)
-        return found[:code] + _refill(found[code:], str(new).zfill(len(rest)))
+        return _other_phone(found, digits, key, back)
     if kind == "secret":
         return format(permute(int(found, 16), 16 ** len(found), key, kind, back=back), f"0{len(found)}x")
     name, _, host = found.partition("@")

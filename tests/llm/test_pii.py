@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from martlet.llm.pii import check_digit, permute, pseudonym, pseudonymise
@@ -44,3 +46,37 @@ def test_equal_values_stay_linked_and_the_rest_stays(documents, odd_rows):
     assert (found[22].text, found[22].n_replaced) == (clean, 0)
     assert {i: found[i].text for i, _ in odd_rows} == dict(odd_rows)
     assert pseudonymise(documents([]), KEY).collect() == []
+
+
+#: Made-up numbers and days; each line spells one of them in several ways.
+SPELLINGS = {
+    "phone": [
+        ["+14155552671", "+1 (415) 555-2671", "(415) 555-2671", "415-555-2671", "1-415-555-2671", "001 415 555 2671"],
+        ["+33 6 12 34 56 78", "+33612345678", "06 12 34 56 78", "0612345678", "+33 (0)6 12 34 56 78"],
+        ["+49 30 12345678", "030 12345678", "(030) 12345678", "030/12345678", "0049 30 12345678"],
+        ["030 1234567", "+49 30 1234567"],
+        ["+34 612 345 678", "612 345 678", "612 34 56 78"],
+    ],
+    "date": [["31.12.1980", "12/31/1980", "31/12/1980", "1980-12-31", "31-12-1980"], ["3.4.2020", "03/04/2020", "2020-04-03"]],
+}
+
+
+@pytest.mark.parametrize("kind", SPELLINGS)
+def test_all_spellings_are_found_and_stay_linked(documents, kind):
+    rows = [x for of in SPELLINGS[kind] for x in of]
+    texts = [(i, f"Noted {x}, then 12 more.") for i, x in enumerate(rows)]
+    found = {r.doc_id: r for r in pseudonymise(documents(texts), KEY).collect()}
+    new = {x: found[i].text[len("Noted ") : -len(", then 12 more.")] for i, x in enumerate(rows)}
+    assert all(found[i].kinds == {kind: 1} for i in found)
+    for same in SPELLINGS[kind]:
+        if kind == "phone":
+            # What follows country code and leading zero.
+            size = min(len("".join(filter(str.isdigit, x)).lstrip("0")) for x in same)
+            values = {"".join(filter(str.isdigit, new[x]))[-size:] for x in same}
+        else:
+            values = {tuple(sorted(int(p) for p in re.split("[./-]", new[x]))) for x in same}
+        assert len(values) == 1, same
+    for x in rows:
+        assert new[x] != x
+        back = pseudonym(kind, new[x], KEY, back=True)
+        assert [int(p) for p in re.findall(r"\d+", back)] == [int(p) for p in re.findall(r"\d+", x)]
