@@ -107,11 +107,13 @@ def _seeds(words: np.ndarray) -> np.ndarray:
 def _item_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         words = list(word_hashes(rows["text"]))
+        seeds = [np.unique(_seeds(x), return_counts=True) for x in words]
         yield pd.DataFrame(
             {
                 "item_id": rows["item_id"],
                 "item": [x.view(np.int64) for x in words],
-                "seeds": [np.unique(_seeds(x)) for x in words],
+                "seeds": [x[0] for x in seeds],
+                "times": [x[1] for x in seeds],
             }
         )
 
@@ -184,9 +186,12 @@ def find_leaks(
                 yield rows.iloc[kept][["doc_id", "version"]].assign(seeds=seeds, words=around)
 
     listed = items.select("item_id", "text").mapInPandas(
-        _item_words, f"item_id {items.schema['item_id'].dataType.simpleString()}, item array<long>, seeds array<long>"
+        _item_words,
+        f"item_id {items.schema['item_id'].dataType.simpleString()}, item array<long>, seeds array<long>, times array<long>",
     )
-    item_seeds = listed.select("item_id", F.size("item").alias("size"), F.explode("seeds").alias("seed"))
+    item_seeds = listed.select(
+        "item_id", F.size("item").alias("size"), F.explode(F.arrays_zip("seeds", "times")).alias("of")
+    ).select("item_id", "size", F.col("of.seeds").alias("seed"), F.col("of.times").alias("times"))
     shared = docs.sparkSession.sparkContext.broadcast(_bit_table(item_seeds))
     kind = docs.schema[doc_id].dataType.simpleString()
     touched = (
@@ -196,11 +201,13 @@ def find_leaks(
         .mapInPandas(hits, f"doc_id {kind}, version long, seeds array<long>, words array<long>")
     )
     touched = Scratch(docs.sparkSession, "leaks").table(touched, "touched")
+    # Each place of a shared seed covers SEED words of the item at most.  Repeated rows count
+    # more than once, which only lets more pairs through to the tiling.
     pairs = (
         touched.select("version", F.explode("seeds").alias("seed"))
         .join(item_seeds, "seed")
         .groupBy("version", "item_id", "size")
-        .agg(F.count_distinct("seed").alias("common"))
+        .agg(F.sum("times").alias("common"))
         .filter(F.col("common") * SEED >= F.col("size") * coverage)
         .select("version", "item_id")
     )

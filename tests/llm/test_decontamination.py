@@ -36,3 +36,10 @@ def test_reordered_passages_are_found(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
     assert find_leaks(documents([]), items).collect() == []
     assert find_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_a_copy_of_a_repetitive_item_is_found(spark, documents):
+    item = "one two three four five six seven eight nine ten\n" * 12
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(documents([(1, f"Before it. {item} After it.")]), items).collect()
+    assert [(x.doc_id, x.item_id, x.coverage) for x in found] == [(1, 1, 1.0)]
