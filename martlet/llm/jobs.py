@@ -19,6 +19,7 @@ from martlet.llm.lines import dedup_lines
 from martlet.llm.pii import pseudonymise
 from martlet.llm.quality import score_quality
 from martlet.llm.sharding import assign_shards
+from martlet.llm.substrings import dedup_substrings
 from martlet.llm.vectors import near_duplicate_vectors
 
 SHARDS = 24
@@ -92,3 +93,17 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, labels.filter(~held_out())).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
     )
+
+
+def dedup_document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document and how many of them repeat an earlier passage of 20
+    words or more, with a checksum of the words that stay."""
+    docs = dedup_substrings(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \t-\r]+", " "))
+    kept = F.when(words == "", 0).otherwise(F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1)
+    return docs.select(
+        "doc_id",
+        (kept + F.col("words_removed")).cast("long").alias("n_words"),
+        F.col("words_removed").alias("n_removed"),
+        F.sha2(words, 256).alias("kept_sha256"),
+    )

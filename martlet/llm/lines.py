@@ -13,8 +13,6 @@ three sentences or LEAST_WORDS words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -22,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.llm.repeats import Windows, find_repeats, places, with_marks
+from martlet.llm.scratch import Scratch
 from martlet.llm.texts import mix, shingle_hashes, word_places
 
 WINDOW = 3
@@ -78,8 +78,8 @@ def split_lines(text: str) -> list[str]:
     return [x.decode() for x in _cut(data, _line_ends(data)[0])]
 
 
-def _window_rows(texts: pd.Series) -> dict[str, np.ndarray]:
-    """The windows of some texts: number of the text, place, two hashes."""
+def _windows(texts: list[str]) -> Windows:
+    """The windows of some texts."""
     coded = [text.encode("utf-8", "replace") for text in texts]
     lines = [_cut(x, _line_ends(x)[0]) for x in coded]
     counts = np.array([len(x) for x in lines])
@@ -93,53 +93,7 @@ def _window_rows(texts: pd.Series) -> dict[str, np.ndarray]:
         first = mix(first + part)
         second = mix(second ^ (part + np.uint64(i + 1)))
     at = np.flatnonzero(owner[:count] == owner[WINDOW - 1 :][:count])
-    return {
-        "owner": owner[at],
-        "hash": first[at].view(np.int64),
-        "check": second[at].astype(np.uint32).view(np.int32),
-        "at": place[at].astype(np.int32),
-    }
-
-
-def _windows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        for start in range(0, len(rows), 500):
-            part = rows.iloc[start : start + 500]
-            found = _window_rows(part["text"])
-            ids = part[["doc", "version"]].iloc[found.pop("owner")].reset_index(drop=True)
-            yield ids.assign(**found)
-
-
-def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Later occurrences of repeated windows, one row for each document that has any:
-    doc, version (hash of its text), places (of their first lines) and skipped (how
-    many of each one's lines stay).
-
-    The first occurrence is the one with the smallest key, then the smallest
-    place.  Windows that overlap their own first occurrence, as in a line repeated
-    over and over, leave its three lines alone.
-    """
-    texts = docs.filter(F.col(text).isNotNull()).select(
-        F.col(key).alias("doc"), F.hash(text).alias("version"), F.col(text).alias("text")
-    )
-    kind = docs.schema[key].dataType.simpleString()
-    windows = texts.mapInPandas(_windows, f"doc {kind}, version int, hash long, check int, at int")
-    place = F.struct("doc", "version", "at")
-    firsts = (
-        windows.groupBy("hash", "check")
-        .agg(F.min(place).alias("first"), F.count("*").alias("times"))
-        .filter("times > 1")
-    )
-    same = F.col("doc").eqNullSafe(F.col("first.doc")) & (F.col("version") == F.col("first.version"))
-    skipped = F.when(same, F.greatest(F.lit(0), F.col("first.at") + WINDOW - F.col("at"))).otherwise(0)
-    return (
-        windows.join(firsts, ["hash", "check"])
-        .filter(~(same & (F.col("at") == F.col("first.at"))))
-        .select("doc", "version", F.struct("at", skipped.cast("int").alias("skipped")).alias("window"))
-        .groupBy("doc", "version")
-        .agg(F.collect_set("window").alias("found"))
-        .select("doc", "version", F.col("found.at").alias("places"), F.col("found.skipped").alias("skipped"))
-    )
+    return owner[at], first[at].view(np.int64), second[at].astype(np.uint32).view(np.int32), place[at].astype(np.int32)
 
 
 def _is_passage(lines: list[bytes], closed: np.ndarray, start: int, end: int) -> bool:
@@ -170,10 +124,10 @@ def _rewrite(text: str, places: np.ndarray, skipped: np.ndarray) -> tuple[str, i
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
-def _without(texts: pd.Series, places: pd.Series, skipped: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
     rows = [
-        (text, 0) if text is None or at is None else _rewrite(text, at, less)
-        for text, at, less in zip(texts, places, skipped, strict=True)
+        (text, 0) if text is None or of is None else _rewrite(text, *places(of))
+        for text, of in zip(texts, marks, strict=True)
     ]
     return pd.DataFrame(rows, columns=["text", "removed"])
 
@@ -182,22 +136,22 @@ def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """`docs` with repeated passages removed from `text`, and the column
     lines_removed (long) added.
 
+    A passage goes where an earlier document, or an earlier place of the same one,
+    holds its windows, if these join to LEAST_WORDS words or to three sentences of
+    LEAST_CHARS characters; the first occurrence stays.  Windows that overlap their
+    own first occurrence, as in a line repeated over and over, leave its three lines.
+
     All rows and other columns stay; a text that is all repetition becomes empty.
     Null, empty and short texts (under three lines) are returned as they are.
     Rows that repeat both key and text count as one document and stay alike; a
     null key is a key that sorts first.
     """
-    found = repeated_windows(docs, key, text).select(
-        F.col("doc").alias("__doc"), F.col("version").alias("__version"), F.struct("places", "skipped").alias("__found")
-    )
-    hit = F.col("__found").isNotNull()
-    joined = docs.join(
-        found, F.col(key).eqNullSafe(F.col("__doc")) & (F.hash(text) == F.col("__version")), "left"
+    found = Scratch(docs.sparkSession, "lines").table(find_repeats(docs, _windows, key, text, WINDOW), "found")
+    joined = with_marks(docs.drop("lines_removed"), found, key, text)
+    hit = F.col("__marks").isNotNull()
+    rewritten = joined.withColumn("__left", _without(F.when(hit, F.col(text)), F.col("__marks")))
+    return rewritten.select(
+        *[F.when(hit, F.col("__left.text")).otherwise(F.col(text)).alias(text) if c == text else F.col(c)
+          for c in docs.columns if c != "lines_removed"],
+        F.when(hit, F.col("__left.removed")).otherwise(0).cast("long").alias("lines_removed"),
     )
-    rewritten = _without(F.when(hit, F.col(text)), F.col("__found.places"), F.col("__found.skipped"))
-    others = [c for c in docs.columns if c not in (text, "lines_removed")]
-    return joined.select(*others, F.col(text), hit.alias("__hit"), rewritten.alias("__left")).select(
-        *others,
-        F.when(F.col("__hit"), F.col("__left.text")).otherwise(F.col(text)).alias(text),
-        F.when(F.col("__hit"), F.col("__left.removed")).otherwise(F.lit(0)).cast("long").alias("lines_removed"),
-    ).select(*[c for c in docs.columns if c != "lines_removed"], "lines_removed")

@@ -66,8 +66,9 @@ def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found])
 
 
-def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    """The word hashes of each text, in order; none for null and blank texts."""
+def word_hashes(texts: Iterable[str | None], fold: bool = True) -> Iterator[np.ndarray]:
+    """The word hashes of each text, in order; none for null and blank texts.
+    Without `fold`, case counts."""
     waiting: list[bytes] = []
     size = 0
 
@@ -77,7 +78,9 @@ def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
 
     for text in texts:
-        data = (text or "").encode("utf-8", "replace").lower()
+        data = (text or "").encode("utf-8", "replace")
+        if fold:
+            data = data.lower()
         if waiting and size + len(data) > PIECE_BYTES:
             yield from flush()
             waiting, size = [], 0
