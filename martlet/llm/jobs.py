@@ -16,6 +16,7 @@ from martlet.llm.decontamination import find_leaks
 from martlet.llm.jaccard import near_duplicates
 from martlet.llm.langid import count_sequences, fit_models, held_out, identify
 from martlet.llm.lines import dedup_lines
+from martlet.llm.phrases import collocations
 from martlet.llm.pii import pseudonymise
 from martlet.llm.quality import score_quality
 from martlet.llm.sharding import assign_shards
@@ -107,3 +108,8 @@ def dedup_document_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("words_removed").alias("n_removed"),
         F.sha2(words, 256).alias("kept_sha256"),
     )
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language, to extend vocabularies and to spot boilerplate."""
+    return collocations(_table(spark, data_dir, "documents"))
