@@ -98,7 +98,7 @@ def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None
     Counts the phrases of which both shorter parts are in the bit table `known`, but
     not both in `before`, an earlier state of it; without tables, all phrases.
     """
-    share = docs.sparkSession.sparkContext.broadcast((known, before))
+    share, first = docs.sparkSession.sparkContext.broadcast((known, before)), before is None
 
     def counted(left, right):
         now, then = share.value
@@ -117,7 +117,7 @@ def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None
             words, coded = pa.array(ids, pa.binary()).cast(pa.string()), _hashes(ids)
             for lang, parts in held.items():
                 run = np.concatenate(parts)
-                tables = [*_single(run, words)] if before is None else []
+                tables = [*_single(run, words)] if first else []
                 for table in chain(tables, _phrases(run, words, coded, lang, counted, longest)):
                     named = table.add_column(0, "lang", pa.array([lang] * len(table), pa.string()))
                     yield from named.to_batches(max_chunksize=1 << 17)
