@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,10 +43,12 @@ UNKNOWN = "und"
 _WORDS = 1 << 21
 _ENDS = b".,;:!?\n\v\f\r"
 _TO_STOP = bytes.maketrans(_ENDS, b"." * len(_ENDS))
+#: Proposed phrases are known by 2^_BITS bits (8 MB).
+_BITS = 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-#: Of the hashes of a phrase's two shorter parts: whether to count it, and whether it may have extensions to count.
-Counted = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+#: Tells which of some hashes are in a set.
+Known = Callable[[np.ndarray], np.ndarray]
 
 
 def _hashes(words: Iterable[bytes]) -> np.ndarray:
@@ -58,27 +61,38 @@ def _extended(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _phrases(
-    ids: np.ndarray, words: pa.Array, coded: np.ndarray, lang: str, counted: Counted, longest: int
+    ids: np.ndarray, words: pa.Array, coded: np.ndarray, lang: str, proposed: Known, missed: Known | None, longest: int
 ) -> Iterator[pa.Table]:
     """Distinct phrases of 2 words and more in a run of words, with their number.
-    Word 0 ends a piece."""
+    Word 0 ends a piece.
+
+    Counts the phrases of which both shorter parts are proposed; with `missed`, those
+    that hold a missed phrase and were not counted so.
+    """
     hashes, spelled = _extended(_hashes([lang.encode()]), coded), words
+    around = missed(hashes) if missed else np.zeros(len(words), bool)
     place = np.flatnonzero(ids > 0)
     gram = ids[place]
     for length in range(2, longest + 1):
         pairs = np.flatnonzero(np.diff(place) == 1)
         left, right = gram[pairs], gram[pairs + 1]
-        chosen, reached = counted(hashes[left], hashes[right])
-        pairs, chosen = pairs[reached], chosen[reached]
+        known = proposed(hashes)
+        known, near = known[left] & known[right], around[left] | around[right]
+        followed = known | near
+        pairs, known, near = pairs[followed], known[followed], near[followed]
         last = ids[place[pairs] + length - 1]
         code, distinct = pd.factorize(gram[pairs] * len(words) + last)
         before, word = np.divmod(distinct, len(words))
         spelled = pc.binary_join_element_wise(spelled.take(pa.array(before)), words.take(pa.array(word)), " ")
         hashes = _extended(hashes[before], coded[word])
-        fresh = np.zeros(len(distinct), bool)
-        fresh[code[chosen]] = True
-        times = np.bincount(code, minlength=len(distinct))[fresh]
-        yield pa.table({"phrase": spelled.filter(pa.array(fresh)), "times": times})
+        around, counted = np.zeros(len(distinct), bool), np.zeros(len(distinct), bool)
+        around[code[near]] = True
+        counted[code[near & ~known if missed else known]] = True
+        yield pa.table(
+            {"phrase": spelled.filter(pa.array(counted)), "times": np.bincount(code, minlength=len(distinct))[counted]}
+        )
+        if missed:
+            around |= missed(hashes)
         place, gram = place[pairs], code
 
 
@@ -91,21 +105,16 @@ def _single(ids: np.ndarray, words: pa.Array) -> Iterator[pa.Table]:
     yield pa.table({"phrase": words.take(pa.array(used)), "times": times[used]})
 
 
-def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None, longest: int) -> DataFrame:
-    """Occurrences of phrases in `docs` (lang, text): lang, phrase, times; the phrase ''
-    stands for all words.
+def _counts(docs: DataFrame, proposed: Broadcast | None, missed: Broadcast | None, longest: int) -> DataFrame:
+    """Occurrences of phrases in `docs` (lang, text), chosen as in `_phrases` by bit
+    tables: lang, phrase, times.  Without tables all phrases count.  Where nothing is
+    missed, single words count too, and the phrase '' stands for all words."""
 
-    Counts the phrases of which both shorter parts are in the bit table `known`, but
-    not both in `before`, an earlier state of it; without tables, all phrases.
-    """
-    share, first = docs.sparkSession.sparkContext.broadcast((known, before)), before is None
+    def in_proposed(hashes):
+        return may_hold(proposed.value, hashes) if proposed else np.ones(len(hashes), bool)
 
-    def counted(left, right):
-        now, then = share.value
-        reached = np.ones(len(left), bool) if now is None else may_hold(now, left) & may_hold(now, right)
-        if then is None:
-            return reached, reached
-        return reached & ~(may_hold(then, left) & may_hold(then, right)), reached
+    def in_missed(hashes):
+        return may_hold(missed.value, hashes)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: defaultdict[bytes, int] = defaultdict()
@@ -117,8 +126,8 @@ def _counts(docs: DataFrame, known: np.ndarray | None, before: np.ndarray | None
             words, coded = pa.array(ids, pa.binary()).cast(pa.string()), _hashes(ids)
             for lang, parts in held.items():
                 run = np.concatenate(parts)
-                tables = [*_single(run, words)] if first else []
-                for table in chain(tables, _phrases(run, words, coded, lang, counted, longest)):
+                tables = [*_single(run, words)] if missed is None else []
+                for table in chain(tables, _phrases(run, words, coded, lang, in_proposed, missed and in_missed, longest)):
                     named = table.add_column(0, "lang", pa.array([lang] * len(table), pa.string()))
                     yield from named.to_batches(max_chunksize=1 << 17)
 
@@ -177,18 +186,21 @@ def frequent_phrases(
     )
     shorter = F.size(F.split("phrase", " ")) < longest
     likely = F.col("times") >= max(1.0, support * sample * LOWERED)
-    proposed = _counts(texts.sample(sample, seed=11), None, None, longest - 1).filter(likely & (F.col("phrase") != ""))
-    known, before, passes = bit_table(_hashed(proposed), "hash"), None, []
-    while True:
-        enough = (F.col("times") >= support) | (F.col("phrase") == "")
-        passes.append(scratch.table(_counts(texts, known, before, longest).filter(enough), f"pass-{len(passes)}"))
-        border = bit_table(_hashed(passes[-1].filter(shorter & (F.col("phrase") != ""))), "hash")
-        if not (border & ~known).any():
-            break
-        known, before = known | border, known
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.union(more)
+    spread = docs.sparkSession.sparkContext.broadcast
+
+    def table(phrases: DataFrame) -> np.ndarray:
+        return bit_table(_hashed(phrases.filter(shorter & (F.col("phrase") != ""))), "hash", _BITS)
+
+    proposed = table(_counts(texts.sample(sample, seed=11), None, None, longest - 1).filter(likely))
+    known = spread(proposed)
+    enough = (F.col("times") >= support) | (F.col("phrase") == "")
+    found = scratch.table(_counts(texts, known, None, longest).filter(enough), "counted")
+    missed = table(found) & ~proposed
+    if missed.any():
+        around = spread(missed)
+        found = found.union(scratch.table(_counts(texts, known, around, longest).filter(enough), "around"))
+        around.destroy()
+    known.destroy()
     return found
 
 
