@@ -490,6 +490,11 @@ def channel_daily_funnel(spark, data_dir, window=1):
     return funnel.channel_daily_funnel(_log(spark, data_dir), _window(spark, data_dir, window))
 
 
+def ordered_funnel_daily(spark, data_dir, window=None, minutes=30):
+    """Visits that went through the shopping funnel step by step, by day and channel."""
+    return funnel.ordered_daily_funnel(_log(spark, data_dir), _window(spark, data_dir, window or OCTOBER), minutes)
+
+
 def approx_channel_funnel(spark, data_dir, window=1):
     return funnel.approx_channel_funnel(_log(spark, data_dir), _window(spark, data_dir, window))
 
@@ -512,6 +517,11 @@ def install_retention(spark, data_dir):
     return behaviour.install_retention(_log(spark, data_dir))
 
 
+def rolling_active_users(spark, data_dir):
+    """Active devices of the last 1, 7 and 28 days, for every day and platform."""
+    return behaviour.rolling_active_users(_log(spark, data_dir))
+
+
 def abandoned_carts(spark, data_dir, window=OCTOBER):
     """Products put in the cart and not bought since, for reminders."""
     return behaviour.abandoned_carts(_log(spark, data_dir), _window(spark, data_dir, window))

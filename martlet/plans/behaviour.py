@@ -105,6 +105,56 @@ def install_retention(events: DataFrame) -> DataFrame:
     )
 
 
+def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Devices active within the last 1, 7 and 28 days of every day, by platform.
+
+    Each active day covers the days after it; what a device covers is merged to
+    stretches, which add one where they begin and take it away where they end.  A
+    running sum over these changes gives every day's exact count, without a row for
+    each device and day.  Days are listed while the longest span has devices, up to
+    the last day of the log.
+    """
+    active = events.filter(_named((ACTIVE_EVENT,)) & F.col("app_instance_id").isNotNull()).select(
+        "platform", "app_instance_id", event_day("event_date").alias("day")
+    )
+    days = (
+        active.filter("day is not null")
+        .groupBy("platform", "app_instance_id")
+        .agg(F.array_sort(F.collect_set("day")).alias("days"))
+        .select("platform", "days", F.posexplode("days").alias("place", "day"))
+        .select(
+            "platform",
+            "day",
+            F.date_diff("day", F.get("days", F.col("place") - 1)).alias("since"),
+            F.date_diff(F.get("days", F.col("place") + 1), "day").alias("until"),
+        )
+    )
+    changes = []
+    for n, span in enumerate(spans):
+        for edge, gap, sign in ((F.col("day"), "since", 1), (F.date_add("day", span), "until", -1)):
+            alone = F.col(gap).isNull() | (F.col(gap) > span)
+            change = [F.lit(sign if i == n else 0).alias(f"change_{i}") for i in range(len(spans))]
+            changes.append(F.when(alone, F.struct(edge.alias("day"), *change)))
+    daily = (
+        days.select("platform", F.explode(F.array_compact(F.array(*changes))).alias("c"))
+        .groupBy("platform", "c.day")
+        .agg(*[F.sum(f"c.change_{i}").alias(f"change_{i}") for i in range(len(spans))])
+    )
+    by_day = Window.partitionBy("platform").orderBy("day")
+    names = [f"active_{n}_day{'s' if n > 1 else ''}" for n in spans]
+    counts = daily.select(
+        "platform",
+        "day",
+        F.lead("day").over(by_day).alias("next"),
+        *[F.sum(f"change_{i}").over(by_day).alias(name) for i, name in enumerate(names)],
+    ).filter(F.col(names[spans.index(max(spans))]) > 0)
+    listed = counts.withColumn("day", F.explode(F.sequence("day", F.date_sub("next", 1))))
+    last = active.agg(F.max("day").alias("last"))
+    return listed.join(last, F.col("day") <= F.col("last")).select(
+        F.date_format("day", "yyyy-MM-dd").alias("event_date"), "platform", *names
+    )
+
+
 def abandoned_carts(events: DataFrame, window: ReportWindow) -> DataFrame:
     """Items that a device carted in the window and has not bought since."""
     inside = event_day("event_date").between(F.lit(window.start), F.lit(window.end))

@@ -13,10 +13,20 @@ accept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.config import ACTIVE_EVENT, ADD_TO_CART_EVENTS, DEFAULT_WINDOW, PDP_EVENTS, PDP_WEBVIEW, PURCHASE_EVENTS, ReportWindow
+from martlet.config import (
+    ACTIVE_EVENT,
+    ADD_TO_CART_EVENTS,
+    CART_PAGE_EVENT,
+    CHECKOUT_EVENTS,
+    DEFAULT_WINDOW,
+    PDP_EVENTS,
+    PDP_WEBVIEW,
+    PURCHASE_EVENTS,
+    ReportWindow,
+)
 from martlet.functions.rules import DEFAULT_CHANNEL, Rule, compile_rules
 from martlet.operators.attribution import classify_channel, first_touch, utm_fallback_channels
 from martlet.operators.cleaning import drop_noise_events
@@ -24,6 +34,10 @@ from martlet.operators.periods import month_key, week_key
 from martlet.sources.events import event_day, window_events
 
 FUNNEL_STEPS = ("shopper_visit", "pdp_visit", "add_to_cart_visit", "order_visit")
+#: The whole way to an order, in the order in which a visit has to go it.
+ORDERED_STEPS = (
+    "shopper_visit", "pdp_visit", "add_to_cart_visit", "cart_page_visit", "checkout_page_visit", "order_visit",
+)
 SKETCH_LG_K = 14
 
 
@@ -32,18 +46,50 @@ def approx_distinct(col: Column) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)), F.lit(0)).cast("double")
 
 
-def visit_flags(rows: DataFrame) -> DataFrame:
-    """Per (event_date, session) of kept rows: which funnel steps the visit reached."""
+def _step_tests() -> dict[str, Column]:
+    """Whether a row shows each step; never NULL."""
     lname, lwv = F.lower("event_name"), F.lower("webview_event_name")
-    conds = {
+    tests = {
         "shopper_visit": F.col("app_open_user_engagement") == "1",
         "pdp_visit": lname.isin(*PDP_EVENTS) | (lwv == PDP_WEBVIEW),
         "add_to_cart_visit": lname.isin(*ADD_TO_CART_EVENTS),
+        "cart_page_visit": lname == CART_PAGE_EVENT,
+        "checkout_page_visit": lname.isin(*CHECKOUT_EVENTS),
         "order_visit": lname.isin(*PURCHASE_EVENTS),
     }
-    return rows.groupBy("event_date", "max_session_id").agg(
-        *[F.max(F.coalesce(c, F.lit(False))).alias(n) for n, c in conds.items()]
+    return {name: F.coalesce(test, F.lit(False)) for name, test in tests.items()}
+
+
+def visit_flags(rows: DataFrame) -> DataFrame:
+    """Per (event_date, session) of kept rows: which funnel steps the visit reached."""
+    tests = _step_tests()
+    return rows.groupBy("event_date", "max_session_id").agg(*[F.max(tests[n]).alias(n) for n in FUNNEL_STEPS])
+
+
+def ordered_visit_steps(rows: DataFrame, minutes: int = 30) -> DataFrame:
+    """Per (event_date, session) of kept rows: which steps the visit reached in order.
+
+    A step counts where a row shows it at most `minutes` after (or at the same time
+    as) a row at which the step before was reached.  Only the latest such row matters,
+    so each step is a running maximum over the visit's rows by time, all steps share
+    one sort, and no visit is held in memory as a whole.
+
+    Rows without a step, and those without a session, keep their visit in the result;
+    they are merged to one row each before the shuffle.
+    """
+    visit = ["event_date", "max_session_id"]
+    tests = _step_tests()
+    shown = F.col("max_session_id").isNotNull() & F.greatest(*[tests[n] for n in ORDERED_STEPS])
+    steps = rows.groupBy(*visit, F.when(shown, F.col("max_event_timestamp_micros")).alias("at")).agg(
+        *[F.max(shown & tests[n]).alias(n) for n in ORDERED_STEPS]
     )
+    so_far = Window.partitionBy(*visit).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = F.col(ORDERED_STEPS[0])
+    for before, step in zip(ORDERED_STEPS, ORDERED_STEPS[1:]):
+        steps = steps.withColumn(before, reached).withColumn("last", F.max(F.when(F.col(before), F.col("at"))).over(so_far))
+        reached = F.col(step) & F.coalesce(F.col("at") - F.col("last") <= minutes * 60_000_000, F.lit(False))
+    steps = steps.withColumn(ORDERED_STEPS[-1], reached)
+    return steps.groupBy(*visit).agg(*[F.max(n).alias(n) for n in ORDERED_STEPS])
 
 
 def _with_channel(flags: DataFrame, window_rows: DataFrame) -> DataFrame:
@@ -71,6 +117,14 @@ def channel_daily_funnel(events: DataFrame, window: ReportWindow = DEFAULT_WINDO
     return funnel_from_rows(window_events(events, window))
 
 
+def ordered_daily_funnel(events: DataFrame, window: ReportWindow, minutes: int = 30) -> DataFrame:
+    """Visits by how far they went through the shopping funnel in order, per day and
+    channel: no step has more visits than the one before it."""
+    rows = window_events(events, window)
+    visits = _with_channel(ordered_visit_steps(drop_noise_events(rows), minutes), rows)
+    return visits.groupBy("event_date", "channel_group3").agg(*[F.count_if(n).alias(n) for n in ORDERED_STEPS])
+
+
 def rule_impact(events: DataFrame, window: ReportWindow, revised: tuple[Rule, ...] | None = None) -> DataFrame:
     """Sessions, visits and ordering visits by their present channel and the one that
     revised rules would give.
