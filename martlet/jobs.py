@@ -10,12 +10,13 @@ otherwise.  Jobs that write tables put them under the cluster's shared folder
 from __future__ import annotations
 
 import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
-from martlet.plans import behaviour, funnel, orders as order_reports
+from martlet.plans import behaviour, funnel, nightly, orders as order_reports
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
@@ -61,13 +62,13 @@ def _stages(spark, data_dir, window=1, options=None) -> MartStages:
 # ---------------------------------------------------------------- reports
 def traffic_mart(spark: SparkSession, data_dir: str, window: int | ReportWindow = 1, out_dir: str | None = None) -> DataFrame:
     """The daily report of one window, written partitioned by `event_date_local`
-    (replacing exactly its dates) and returned in report order."""
-    report = _report(spark, data_dir, window).traffic_mart
+    (replacing exactly its dates) and returned in report order.
+
+    The result reads the written table: use or copy it before the next run."""
+    report = _report(spark, data_dir, window)
     path = output_path(spark, data_dir, "traffic_mart", out_dir)
-    write_mart(report, path)
-    w = _window(spark, data_dir, window)
-    days = [d.isoformat() for d in w.days()]
-    written = spark.read.schema(report.schema).parquet(path).filter(F.col("event_date_local").isin(days))
+    write_mart(report.traffic_mart, path)
+    written = spark.read.schema(REPORT_SCHEMA).parquet(path).filter(F.col("event_date_local").isin(report.dates()))
     return written.select(*REPORT_COLUMNS).orderBy(
         *[F.col(c).asc_nulls_last() for c in ("event_date_local", "biz_type", "platform", "product_division", "channel_group3")]
     )
@@ -106,6 +107,15 @@ def _write_windows(spark, data_dir, log, windows, out_dir) -> DataFrame:
     return table.filter(F.col("window_id").isin([w.window_id for w in windows])).select("window_id", *REPORT_COLUMNS)
 
 
+def nightly_traffic_mart(
+    spark: SparkSession, data_dir: str, days: list[date] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Every day's report on its own, from its events and the purchase days that earlier
+    runs stored; `days` limits a run to these dates."""
+    tables = [output_path(spark, data_dir, f"nightly/{x}", out_dir) for x in ("report", "purchase_days", "days")]
+    return nightly.publish_days(_log(spark, data_dir), *tables, days)
+
+
 def traffic_mart_corrected(spark: SparkSession, data_dir: str, window=1) -> DataFrame:
     """The daily report with every correction switched on."""
     return _report(spark, data_dir, window, options=MartOptions.corrected()).traffic_mart
@@ -565,17 +575,17 @@ def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_late_batches(spark: SparkSession, data_dir: str, batch: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Validate late batches and append their good rows to the event table.
 
-    With `batch`, only that batch is loaded; otherwise every delivered batch, each
-    replacing its own partition.  Returns the good rows loaded.
+    With `batch`, only that batch is loaded; otherwise every delivered batch.  Each one
+    replaces what it loaded before, and only the dates it touches are read again.  Returns the good rows loaded.
     """
     late = _late(spark, data_dir)
     table = output_path(spark, data_dir, "events", out_dir)
     quarantine = output_path(spark, data_dir, "events_quarantine", out_dir)
     if batch is None:
-        ingest.ingest_late_batches(late, table, quarantine)
+        days = ingest.ingest_late_batches(late, table, quarantine)
     else:
-        ingest.ingest_late_batch(late, batch, table, quarantine)
-    ingest.write_purchase_days(spark, table, output_path(spark, data_dir, "purchase_days", out_dir))
+        days = ingest.ingest_late_batch(late, batch, table, quarantine)
+    ingest.write_purchase_days(spark, table, output_path(spark, data_dir, "purchase_days", out_dir), days)
     loaded = F.col("load_batch") > 0 if batch is None else F.col("load_batch") == batch
     return ingest.read_event_table(spark, table).filter(loaded).select(*EVENT_COLUMNS, "loaded_at", "load_batch")
 

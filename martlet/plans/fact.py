@@ -28,6 +28,7 @@ that holds its day, and every key contains the window, so none sees another's da
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property, reduce
 from operator import and_
 
@@ -54,12 +55,14 @@ from martlet.config import (
     ReportWindow,
 )
 from martlet.functions.amounts import order_amount
+from martlet.functions.daysets import count_days, day_bits, words_of
 from martlet.functions.rules import DEFAULT_CHANNEL, DEFAULT_DIVISION, biz_type_of, channel_of, division_of, login_signal
 from martlet.operators.cleaning import is_noise
 from martlet.operators.commerce import history_rows
 from martlet.operators.items import ITEM_LIST_COLUMNS, is_item_row, item_array
 from martlet.operators.segments import resolved_biz_types
-from martlet.sources.events import event_day, lookback_events, window_events
+from martlet.schema import EVENT_COLUMNS
+from martlet.sources.events import date_ranges, event_day
 
 # Report grain: window, date, business type (resolved) and platform; the country is constant.
 GRAIN = ("window_id", "event_date", "biz_type", "platform")
@@ -102,7 +105,10 @@ class EventFact:
     """Fact rows and entity cube of one window, or of several with different ids.
 
     `events` is the whole event log (any dates); the windows and the purchase
-    lookback are cut from it here, so date filters reach the scan.
+    lookback are cut from it here, so date filters reach the scan.  With
+    `purchase_days`, a table of them by `event_day`, the log is read for the windows
+    only.  `daily` takes any number of windows of one day each, told apart by their
+    date alone.
     """
 
     def __init__(
@@ -112,18 +118,24 @@ class EventFact:
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
         with_history: bool = True,
+        daily: bool = False,
     ) -> None:
         self.events = events
         self.windows = [window] if isinstance(window, ReportWindow) else list(window)
-        self.span = ReportWindow(min(w.start for w in self.windows), max(w.end for w in self.windows))
         self.options = options or MartOptions()
         self.purchase_days = purchase_days
         self.with_history = with_history
+        self.daily = daily
 
     # ------------------------------------------------------------------ rows
     @cached_property
     def window_rows(self) -> DataFrame:
-        return window_events(self.events, self.span)
+        return date_ranges(self.events, [(w.start, w.end) for w in self.windows]).select(*EVENT_COLUMNS)
+
+    @cached_property
+    def lookbacks(self) -> list[tuple[date, date]]:
+        """The days whose purchases make a buyer a returning one, for each window."""
+        return [w.lookback(self.options.lookback_years) for w in self.windows]
 
     @cached_property
     def base(self) -> DataFrame:
@@ -166,6 +178,8 @@ class EventFact:
                 F.col("currentmode"), F.col("store_id"), F.col("cid"), F.col("utm_campaign"), F.col("max_event_params")
             ).alias("biz0"),
         )
+        if self.daily:
+            return rows.withColumn("window_id", F.unix_date("day").cast("bigint")).drop("day")
         ids = [F.when(F.col("day").between(F.lit(w.start), F.lit(w.end)), _id(w)) for w in self.windows]
         return rows.select("*", F.explode(F.array(*ids)).alias("window_id")).filter("window_id is not null").drop("day")
 
@@ -296,29 +310,23 @@ class EventFact:
     # ------------------------------------------------------------ history
     @cached_property
     def history(self) -> DataFrame:
-        """Purchase days per (device, history business type, platform) over the lookback.
-
-        One row per key with the sorted distinct days; an array holds at most one
-        entry per lookback day, whatever the number of purchases.  With several
-        windows it spans all their lookbacks; each takes its own days from it.
+        """Purchase days per (device, history business type, platform) over the lookback,
+        as bits (see `daysets`): one row per key, whatever the number of purchases.
+        With several windows it spans all their lookbacks; each counts its own days.
         """
         if self.purchase_days is not None:
-            # Daily purchase-day table written at ingestion: prune to the lookback days.
-            lo, hi = self.span.lookback(self.options.lookback_years)
-            h = self.purchase_days.filter(F.col("event_day").between(F.lit(lo), F.lit(hi)))
+            h = date_ranges(self.purchase_days, self.lookbacks)
         else:
-            lb = lookback_events(self.events, self.span, self.options.lookback_years)
-            h = history_rows(lb)
-        h = h.filter(F.col("app_instance_id").isNotNull() & F.col("platform").isNotNull())
+            h = history_rows(date_ranges(self.events, self.lookbacks))
+        day = event_day("event_date")
         return (
-            h.select(
+            h.filter(F.col("app_instance_id").isNotNull() & F.col("platform").isNotNull())
+            .groupBy(
                 F.col("app_instance_id").alias("_h_device"),
                 F.col("biz_type").alias("_h_biz"),
                 F.col("platform").alias("_h_platform"),
-                F.to_date("event_date", "yyyy-MM-dd").alias("day"),
             )
-            .groupBy("_h_device", "_h_biz", "_h_platform")
-            .agg(F.array_sort(F.collect_set("day")).alias("history_days"))
+            .agg(F.count("*").alias("purchases"), *[day_bits(day, w).alias(f"days_{w}") for w in words_of(self.lookbacks)])
         )
 
     # ---------------------------------------------------------- fact rows
@@ -501,20 +509,24 @@ class EventFact:
                 & (cube["platform"] == h["_h_platform"]),
                 "left",
             )
-        else:
-            cube = cube.withColumn("history_days", F.lit(None).cast("array<date>"))
         day = F.to_date("event_date", "yyyy-MM-dd")
         lo, hi = F.add_months(day, -12 * self.options.lookback_years), F.date_sub(day, 1)
-        days = F.coalesce(F.col("history_days"), F.array().cast("array<date>"))
-        if len(self.windows) > 1:
-            ranges = [(_id(w), F.struct(*map(F.lit, w.lookback(self.options.lookback_years)))) for w in self.windows]
+        first, last = lo, hi
+        if not self.daily:
+            ranges = [(_id(w), F.struct(*map(F.lit, r))) for w, r in zip(self.windows, self.lookbacks, strict=True)]
             own = F.create_map(*[x for pair in ranges for x in pair])[F.col("window_id")]
-            days = F.filter(days, lambda d: d.between(own["col1"], own["col2"]))
-        inside = F.exists(days, lambda d: d.between(lo, hi))
-        outside = F.exists(days, lambda d: ~d.between(lo, hi))
+            first, last = own["col1"], own["col2"]
+        words = words_of(self.lookbacks) if self.with_history else []
+        cube = cube.withColumns({"_first": F.unix_date(first), "_last": F.unix_date(last)})
+        bits = {w: F.col(f"days_{w}") for w in words}
+        cube = cube.withColumn("days", count_days(bits, F.col("_first"), F.col("_last")))
+        near = count_days(bits, F.greatest("_first", F.unix_date(lo)), F.least("_last", F.unix_date(hi)))
+        cube = cube.withColumn("near_days", near)
+        days = F.col("days")
+        inside, outside = F.col("near_days") > 0, F.col("near_days") < days
         returning = (F.col("order") & inside) | F.col("buy_repeat")
-        new = F.col("buy_once") & ((F.size(days) == 0) | outside)
-        copies = F.greatest(F.lit(1), F.size(days))
+        new = F.col("buy_once") & ((days == 0) | outside)
+        copies = F.greatest(F.lit(1), days)
         return cube.select(
             *CUBE_KEY,
             *[c for c in ("shopper", "bounce", "pdp", "atc", "cart", "checkout", "order", "install", "uninstall",

@@ -127,11 +127,16 @@ class TrafficReport:
         options: MartOptions | None = None,
         purchase_days: DataFrame | None = None,
         with_history: bool = True,
+        daily: bool = False,
     ) -> None:
-        self.fact = EventFact(events, window, options, purchase_days, with_history)
+        self.fact = EventFact(events, window, options, purchase_days, with_history, daily)
         self.options = self.fact.options
         self.labels = [] if isinstance(window, ReportWindow) else ["window_id"]
 
+    def dates(self) -> set[str]:
+        """The dates that the daily reports have rows for."""
+        return {r.event_date for r in self.fact.cube.select("event_date").distinct().collect()}
+
     # ------------------------------------------------------------- cells
     @cached_property
     def session_cells(self) -> DataFrame:

@@ -9,7 +9,8 @@ export they are pushed to the Parquet reader as a string range on `event_date`
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from martlet.config import DEFAULT_WINDOW, ReportWindow
 from martlet.schema import EVENT_COLUMNS, EVENT_SCHEMA, LATE_SCHEMA, WINDOW_SCHEMA, check_schema
 
+#: Shorter ranges are tested as a list of their days, so that many of them stay one test.
+_LISTED = 32
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -68,17 +71,37 @@ def window_of(spark: SparkSession, path: str, window_id: int) -> ReportWindow:
     return ReportWindow(r.extract_startdate, r.extract_enddate, r.window_id)
 
 
+def merged_ranges(ranges: Iterable[tuple[date, date]]) -> list[tuple[date, date]]:
+    """The same days as few ranges; those that end before they start hold none."""
+    out: list[tuple[date, date]] = []
+    for lo, hi in sorted(r for r in ranges if r[0] <= r[1]):
+        if out and (lo - out[-1][1]).days <= 1:
+            out[-1] = (out[-1][0], max(hi, out[-1][1]))
+        else:
+            out.append((lo, hi))
+    return out
+
+
+def date_ranges(events: DataFrame, ranges: Iterable[tuple[date, date]]) -> DataFrame:
+    """Rows whose event date lies in one of the ranges, all bounds included."""
+    column = "event_day" if "event_day" in events.columns else "event_date"
+    # The partitioned event table prunes directories by `event_day`.  In the raw log a valid
+    # date inside a range implies that the text lies in the same string range, so that
+    # test is exact and reaches the Parquet reader as a pushed filter.
+    kind = F.lit if column == "event_day" else lambda day: F.lit(day.isoformat())
+    found, single = F.lit(False), []
+    for lo, hi in merged_ranges(ranges):
+        if (hi - lo).days < _LISTED:
+            single += [lo + timedelta(days=i) for i in range((hi - lo).days + 1)]
+            continue
+        inside = F.col(column).between(kind(lo), kind(hi))
+        found |= inside if column == "event_day" else inside & event_day(column).between(F.lit(lo), F.lit(hi))
+    return events.filter(found | F.col(column).isin([kind(d) for d in single]) if single else found)
+
+
 def date_range(events: DataFrame, start: date, end: date) -> DataFrame:
     """Rows whose event date lies in [start, end], both inclusive."""
-    if "event_day" in events.columns:
-        # Partitioned event table: prune directories.
-        return events.filter(F.col("event_day").between(F.lit(start), F.lit(end)))
-    # A valid date inside the range implies the text lies in the same string range,
-    # so the first test is exact and reaches the Parquet reader as a pushed filter.
-    return events.filter(
-        F.col("event_date").between(F.lit(start.isoformat()), F.lit(end.isoformat()))
-        & event_day("event_date").between(F.lit(start), F.lit(end))
-    )
+    return date_ranges(events, [(start, end)])
 
 
 def window_events(events: DataFrame, window: ReportWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -72,6 +72,13 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object, part
     )
 
 
+def empty_partitions(df: DataFrame, path: str, columns: tuple[str, str], values: list[tuple]) -> None:
+    """Leave no rows in these partitions, each a pair of values of `columns`, of the
+    table at `path`; `df` gives the table's columns."""
+    for outer, inner in values:
+        replace_partition(df.drop(columns[0]).limit(0), f"{path}/{columns[0]}={outer}", columns[1], inner)
+
+
 def write_mart(report: DataFrame, path: str) -> None:
     """Write a daily report partitioned by `event_date_local`, replacing exactly its dates."""
     replace_partitions(report, path, ["event_date_local"])

@@ -28,6 +28,7 @@ from martlet.functions.rules import DEFAULT_CHANNEL, channel_of
 from martlet.operators.attribution import touch_struct
 from martlet.operators.cleaning import drop_noise_events
 from martlet.plans.funnel import FUNNEL_STEPS, visit_flags
+from martlet.sources.events import event_day
 from martlet.sources.ingest import validate_events
 from martlet.sources.sinks import replace_partition, replace_partitions
 from martlet.streaming.ingest import event_stream
@@ -134,6 +135,7 @@ def run_channel_funnel_stream(
 
     (
         corrected_stream(spark, log_path, late_path, max_files)
+        .filter(event_day("event_date").isNotNull())
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
