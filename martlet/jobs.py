@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
-from martlet.plans import behaviour, funnel, nightly, orders as order_reports
+from martlet.plans import behaviour, funnel, lengths, nightly, orders as order_reports, persons
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
 from martlet.schema import EVENT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA
 from martlet.sources import ingest
-from martlet.sources.events import event_day, read_events, read_late_events, window_of, windows_of
+from martlet.sources.events import event_day, read_events, read_late_events, read_windows, window_of, windows_of
 from martlet.sources.sinks import replace_partition, table_path, write_mart
 
 RULE_KEY = ["event_date_local", "country_cd", "biz_type", "platform", "product_division"]
@@ -547,6 +547,25 @@ def buyer_history_daily(spark, data_dir):
     return behaviour.buyer_history(_log(spark, data_dir))
 
 
+def device_persons(spark, data_dir, most_accounts=persons.MOST_ACCOUNTS):
+    """Devices that belong to the same person, joined through the accounts used on them."""
+    return persons.device_persons(_log(spark, data_dir), most_accounts)
+
+
+def person_buyers_daily(spark, data_dir):
+    """New and returning buyers per day counted as persons, whatever device they use."""
+    return persons.person_buyers(_log(spark, data_dir))
+
+
+def session_length_percentiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Median and 90th percentile of visit length per window, from stored daily summaries."""
+    path = output_path(spark, data_dir, "visit_lengths", out_dir)
+    summaries = lengths.daily_lengths(_log(spark, data_dir))
+    summaries.write.mode("overwrite").parquet(path)
+    windows = read_windows(spark, f"{data_dir}/extract_windows.parquet")
+    return lengths.length_percentiles(spark.read.schema(summaries.schema).parquet(path), windows)
+
+
 def order_reconciliation(spark, data_dir, window=OCTOBER, revenue_scale=2):
     """True amount and reported revenue of each order, and why they differ."""
     return order_reports.reconcile_orders(_log(spark, data_dir), _window(spark, data_dir, window), revenue_scale)
@@ -649,6 +668,16 @@ def stream_channel_funnel(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def stream_session_channel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live marketing channel of every visit over the corrected log."""
+    from martlet.streaming.channels import run_session_channel_stream
+
+    root = output_path(spark, data_dir, "stream_session_channel", out_dir)
+    return run_session_channel_stream(
+        spark, f"{data_dir}/app_event_log*.parquet", f"{data_dir}/app_event_late*.parquet", f"{root}/table", f"{root}/checkpoint"
+    )
+
+
 def stream_daily_active_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming count of active devices per day and platform over the corrected log."""
     from martlet.streaming.funnel import run_active_devices_stream

@@ -193,18 +193,22 @@ def product_funnel(events: DataFrame, window: ReportWindow) -> DataFrame:
     return visits.groupBy("event_date", "item").agg(*[F.count_if(F.col(step) & known).alias(step) for step in steps])
 
 
+def buyer_segment() -> Column:
+    """Business type of a purchase row."""
+    return F.when(F.col("currentmode") == "b2b", "SMB").when(F.col("store_id").isNotNull(), "EPP").otherwise("B2C")
+
+
 def buyer_history(events: DataFrame, years: int = 2) -> DataFrame:
     """New and returning buyers of each day, judged by the purchases of the years before it.
 
     Only a device's latest earlier purchase decides, so each buyer's days are
     sorted once instead of being joined with each other.
     """
-    segment = F.when(F.col("currentmode") == "b2b", "SMB").when(F.col("store_id").isNotNull(), "EPP").otherwise("B2C")
     earlier = F.col("event_name").isin(*HISTORY_EVENTS) & F.col("line_items").isNotNull()
     key = ["app_instance_id", "platform", "biz_type"]
     days = (
         events.filter(_named(PURCHASE_EVENTS) & F.col("app_instance_id").isNotNull())
-        .select("app_instance_id", "platform", segment.alias("biz_type"), event_day("event_date").alias("day"), earlier.alias("counts"))
+        .select("app_instance_id", "platform", buyer_segment().alias("biz_type"), event_day("event_date").alias("day"), earlier.alias("counts"))
         .filter("day is not null")
         .groupBy(*key, "day")
         .agg(F.max("counts").alias("counts"))

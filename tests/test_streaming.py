@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from martlet import jobs
 from martlet.config import ReportWindow
 from martlet.plans.funnel import channel_daily_funnel
-from martlet.schema import EVENT_COLUMNS
+from martlet.schema import EVENT_COLUMNS, LATE_SCHEMA
 from martlet.sources.events import read_events, read_late_events
 from martlet.sources.ingest import merge_late_events, validate_events
+from martlet.streaming.channels import run_session_channel_stream
+
+from helpers import event, events_df
 
 SAMPLE = "sf0.001"
 
@@ -48,3 +51,18 @@ def test_stream_active_devices_equals_batch(spark, data_root, scratch):
     batch = active.groupBy("event_date", "platform").agg(F.count_distinct("app_instance_id").alias("active_devices"))
     assert sorted(map(tuple, streamed.select(*batch.columns).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert set(EVENT_COLUMNS) >= {"event_date", "platform"}
+
+
+def test_session_channels_do_not_depend_on_arrival(spark, scratch):
+    """Made-up deliveries, one file at a time and with a stop in between."""
+    root = os.path.join(scratch, "session-channels")
+    paths = [f"{root}/{x}" for x in ("log*.parquet", "late*.parquet", "table", "checkpoint")]
+    first = [event("x", 50, cid="afl-1"), event("x", 60, cid="dis-2"), event("x", 5, max_session_id="s2", cid="sem")]
+    second = [event("x", 10, cid="eml-3"), event("x", 10, cid="eml-2"), event("x", 9, max_session_id="s2", cid="dis")]
+    third = [event("x", 20, cid="psh"), event("x", 3, max_session_id=None, cid="other"), event("x", 1)]
+    spark.createDataFrame([], LATE_SCHEMA).write.parquet(f"{root}/late.parquet")
+    for i, part in enumerate((first, second, third)):
+        events_df(spark, part).write.parquet(f"{root}/log{i}.parquet")
+        found = run_session_channel_stream(spark, *paths, max_files=1)
+    got = {(r.max_session_id, r.cid, r.channel_group3) for r in found.collect()}
+    assert got == {("s1", "eml-2", "Email - CRM"), ("s2", "sem", "Paid Search"), (None, "other", "Other External Campaign")}
