@@ -40,7 +40,7 @@ LOWERED = 0.3
 #: Stands for texts without a language.
 UNKNOWN = "und"
 #: Words counted together in a task: bounds its memory.
-_WORDS = 1 << 21
+_WORDS = 1 << 19
 _ENDS = b".,;:!?\n\v\f\r"
 _TO_STOP = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 #: Proposed phrases are known by 2^_BITS bits (8 MB).
