@@ -28,6 +28,11 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 _GAP = "[ \u00a0./-]"
+#: Words before a phone number, for formats that amounts share.
+CUES = ("Tel ", "Tel. ", "Tel: ", "Phone ", "Phone: ", "Call ", "call ", "tel ", "tel. ", "tel: ", "phone ", "móvil ", "teléfono ")
+_CUED = "|".join(f"(?<={re.escape(x)})" for x in CUES)
+#: A unit or a noun after a number, and round millions: an amount.
+_AMOUNT = r" 000 000| \d{3} \d{3} ?[A-Za-z\u00c0-\u024f%€$£]"
 #: Numbers of a fixed length come first, so that they do not take in a number that follows.
 PHONES = (
     rf"(?:\+|00)[17]{_GAP}?(?:\(\d{{3}}\)|\d{{3}}){_GAP}?\d{{3}}{_GAP}?\d{{4}}(?!\d)",
@@ -35,8 +40,9 @@ PHONES = (
     rf"(?:\+|00)[1-9]\d{{0,2}}{_GAP}?(?:\(\d{{1,5}}\){_GAP}?)?\d(?:{_GAP}?\d){{4,11}}",
     rf"(?:1{_GAP})?(?:\(\d{{3}}\){_GAP}?|[1-9]\d\d{_GAP})\d{{3}}{_GAP}\d{{4}}",
     rf"0[1-9](?:{_GAP}\d\d){{4}}(?!\d)",
-    rf"(?:\(0[1-9]\d{{0,4}}\)|0[1-9]){_GAP}?\d(?:{_GAP}?\d){{5,9}}",
-    r"[6-9]\d\d(?: \d{3} \d{3}| \d\d \d\d \d\d)(?! ?\d)",
+    rf"(?!\d\d/\d\d )(?:\(0[1-9]\d{{0,4}}\)|0[1-9]){_GAP}?\d(?:{_GAP}?\d){{5,9}}",
+    rf"(?:{_CUED})[6-9]\d\d \d{{3}} \d{{3}}(?! ?\d)",
+    rf"[6-9]\d\d(?:(?!{_AMOUNT}) \d{{3}} \d{{3}}| \d\d \d\d \d\d)(?! ?\d)",
 )
 #: Country codes of two digits; 1 and 7 have one, all others three.
 _TWO_DIGITS = re.compile("2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")

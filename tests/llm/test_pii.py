@@ -80,3 +80,12 @@ def test_all_spellings_are_found_and_stay_linked(documents, kind):
         assert new[x] != x
         back = pseudonym(kind, new[x], KEY, back=True)
         assert [int(p) for p in re.findall(r"\d+", back)] == [int(p) for p in re.findall(r"\d+", x)]
+
+
+def test_amounts_are_no_phone_numbers(documents):
+    """Made-up sentences: grouped thousands stay, the same format after a cue is a number to hide."""
+    clean = ["Paid 650 000 000 euros.", "It cost 750 000 000 francs", "for 812 345 678 people", "649 120 300 €", "on 06/07 123456 units"]
+    private = ["Call 612 345 678 now", "tel: 612 345 678 or mail"]
+    found = {r.doc_id: r.text for r in pseudonymise(documents(list(enumerate(clean + private))), KEY).collect()}
+    assert [found[i] for i in range(len(clean))] == clean
+    assert not any("612 345 678" in x for x in found.values())
