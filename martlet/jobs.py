@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
+from martlet.functions.rules import CHANNEL_RULES
 from martlet.plans import behaviour, funnel, lengths, nightly, orders as order_reports, persons
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
@@ -581,6 +582,11 @@ def channel_rule_impact(spark, data_dir, window=OCTOBER, revised=None):
     return funnel.rule_impact(_log(spark, data_dir), _window(spark, data_dir, window), revised)
 
 
+def channel_rule_audit(spark, data_dir, window=OCTOBER, rules=CHANNEL_RULES):
+    """Which channel rules decide visits, which never do, and what stands in their way."""
+    return funnel.rule_audit(_log(spark, data_dir), _window(spark, data_dir, window), rules)
+
+
 # ------------------------------------------------------------- ingestion
 def ingest_traffic_raw(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the raw log, quarantine bad rows, write good rows to the event table

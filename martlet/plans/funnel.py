@@ -27,7 +27,8 @@ from martlet.config import (
     PURCHASE_EVENTS,
     ReportWindow,
 )
-from martlet.functions.rules import DEFAULT_CHANNEL, Rule, compile_rules
+from martlet.functions.rule_tables import audit_rules, classify_by_table, rule_table
+from martlet.functions.rules import CHANNEL_RULES, DEFAULT_CHANNEL, Rule, compile_rules
 from martlet.operators.attribution import classify_channel, first_touch, utm_fallback_channels
 from martlet.operators.cleaning import drop_noise_events
 from martlet.operators.periods import month_key, week_key
@@ -125,17 +126,32 @@ def ordered_daily_funnel(events: DataFrame, window: ReportWindow, minutes: int =
     return visits.groupBy("event_date", "channel_group3").agg(*[F.count_if(n).alias(n) for n in ORDERED_STEPS])
 
 
-def rule_impact(events: DataFrame, window: ReportWindow, revised: tuple[Rule, ...] | None = None) -> DataFrame:
+def rule_audit(events: DataFrame, window: ReportWindow, rules: tuple[Rule, ...] | DataFrame = CHANNEL_RULES) -> DataFrame:
+    """How many visits each channel rule matches and decides, and the earlier rule that
+    takes most of the others.
+
+    `rules` is an ordered list or a rule table (see :mod:`martlet.functions.rule_tables`).
+    """
+    touches = first_touch(window_events(events, window).filter(F.col("max_session_id").isNotNull()))
+    table = rules if isinstance(rules, DataFrame) else rule_table(events.sparkSession, rules)
+    return audit_rules(touches, table).withColumnsRenamed(
+        {"label": "channel_group3", "matched": "matched_visits", "decided": "decided_visits"}
+    )
+
+
+def rule_impact(events: DataFrame, window: ReportWindow, revised: tuple[Rule, ...] | DataFrame | None = None) -> DataFrame:
     """Sessions, visits and ordering visits by their present channel and the one that
     revised rules would give.
 
-    `revised` is an ordered list, of which the first match wins; without it, sessions
-    fall back to traffic-source rules as with `MartOptions.utm_fallback`.
+    `revised` is an ordered list or a rule table, of which the first match wins; without
+    it, sessions fall back to traffic-source rules as with `MartOptions.utm_fallback`.
     """
     rows = window_events(events, window).filter(F.col("max_session_id").isNotNull())
     touches = first_touch(rows)
     if revised is None:
         after = utm_fallback_channels(rows)
+    elif isinstance(revised, DataFrame):
+        after = classify_by_table(touches, revised, DEFAULT_CHANNEL, "channel_group3").select("max_session_id", "channel_group3")
     else:
         after = touches.select("max_session_id", compile_rules(revised, DEFAULT_CHANNEL).alias("channel_group3"))
     reached = visit_flags(drop_noise_events(rows)).groupBy("max_session_id").agg(
