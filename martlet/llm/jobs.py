@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martlet.llm.bpe import encode_documents, read_ranks
 from martlet.llm.decontamination import find_leaks
 from martlet.llm.jaccard import near_duplicates
-from martlet.llm.langid import count_sequences, fit_models, held_out, identify
+from martlet.llm.langid import held_out, identify, learn_languages
 from martlet.llm.lines import dedup_lines
 from martlet.llm.phrases import collocations
 from martlet.llm.pii import pseudonymise
@@ -55,7 +55,7 @@ def pseudonymise_documents(spark: SparkSession, data_dir: str, key: bytes = DEMO
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, by models of the labelled ones that are not held out."""
     docs = _table(spark, data_dir, "documents")
-    models = fit_models(count_sequences(docs.filter(~held_out())))
+    models = learn_languages(docs.filter(~held_out()))
     return identify(docs.select("doc_id", "text"), models).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits", "rejected"
     )

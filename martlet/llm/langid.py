@@ -2,47 +2,55 @@
 
 One model of four characters is counted for each language over the whole labelled
 corpus.  A text gets the language whose model needs the fewest bits for each
-character; a text that even the best model finds much stranger than its own
-language is rejected.
-
-Letters are lower-cased and mapped to 64 symbols, everything else is a gap between
-words.  A model therefore has 2^24 sequences at most, however large the corpus is,
-and fits into every task.
+character; a text that even the best model finds much stranger than unseen texts of
+its own language is rejected.
+
+Letters and the marks that combine with them are lower-cased, everything else is a
+gap between words.  Each character has 16 bits of a sequence's 64-bit key, so that
+scripts and accents stay apart.  Spark counts all sequences.  The models hold all of
+them up to a size (`CELLS`) that fits into every task; beyond it the rarest sequences
+are left to the shorter ones that they end in.
 """
 
 from __future__ import annotations
 
 import functools
 import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = 4
-BITS = 6
+BITS = 16
+#: Costs held at most, one for each sequence and language: about 150 MB in a task.
+CELLS = 1 << 24
 #: Characters processed at a time, whatever the length of the texts.
 PIECE = 1 << 20
 UNKNOWN = "und"
-#: A text is rejected when its bits a character lie further above its language's
-#: mean than so many standard deviations of single characters, plus as many
-#: standard errors for its length.
-REJECT_SPREAD = 1.0
+#: One labelled text in so many is not counted but shows how strange unseen texts are.
+UNSEEN = 20
+#: Share of a language's own unseen texts that may be rejected.
+REJECT_SHARE = 0.001
+#: Costs of short texts vary more: so many standard errors are allowed for.
 REJECT_ERRORS = 4.0
+#: Private code points, which no text uses as letters, stand for those beyond 16 bits.
+PRIVATE, PRIVATE_SIZE = 0xE000, 6400
 
 
 @functools.cache
 def _symbols() -> np.ndarray:
-    """Symbol of each code point: 0 no letter, 1 to 26 a to z, 27 to 63 others."""
-    table = np.zeros(sys.maxunicode + 1, np.uint8)
+    """Symbol of each code point: 0 for a gap, else the lower-cased character."""
+    table = np.zeros(sys.maxunicode + 1, np.uint16)
     for code in range(sys.maxunicode + 1):
         c = chr(code)
-        if c.isalpha():
+        if c.isalpha() or unicodedata.category(c)[0] == "M":
             low = ord(c.lower()[0])
-            table[code] = low - 96 if 97 <= low <= 122 else 27 + low % 37
+            table[code] = low if low < 1 << BITS else PRIVATE + low % PRIVATE_SIZE
     return table
 
 
@@ -64,11 +72,11 @@ def _sequences(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.nda
         owner = np.repeat(np.arange(len(held)), [len(x) for _, x in held])
         keep = np.ones(len(symbols), bool)
         keep[1:] = (symbols[1:] != 0) | (symbols[:-1] != 0) | (owner[1:] != owner[:-1])
-        symbols, owner = symbols[keep].astype(np.uint32), owner[keep]
+        symbols, owner = symbols[keep].astype(np.uint64), owner[keep]
         count = max(len(symbols) - ORDER + 1, 0)
-        grams = np.zeros(count, np.uint32)
+        grams = np.zeros(count, np.uint64)
         for i in range(ORDER):
-            grams = (grams << np.uint32(BITS)) | symbols[i : count + i]
+            grams = (grams << np.uint64(BITS)) | symbols[i : count + i]
         whole = owner[:count] == owner[ORDER - 1 :][:count]
         return np.array([i for i, _ in held])[owner[:count][whole]], grams[whole]
 
@@ -83,12 +91,19 @@ def _sequences(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.nda
         yield encoded(held)
 
 
+def _mask(n: int) -> np.uint64:
+    """Bits of the last n symbols of a key."""
+    return np.uint64((1 << BITS * n) - 1)
+
+
 @dataclass
 class LanguageModels:
     """Sorted sequences of each length with their bits in every language.
 
     `grams[n]` and `bits[n]` hold the sequences of n symbols seen in any language;
-    `contexts[n]` and `backoff[n]` the bits of falling back to n - 1 symbols.
+    `contexts[n]` and `backoff[n]` the bits of falling back to n - 1 symbols.  `mean`
+    and `spread` describe the bits of a language's own characters, and `limit` how far
+    above them, in spreads, its texts may lie.
     """
 
     languages: list[str]
@@ -98,21 +113,24 @@ class LanguageModels:
     backoff: dict[int, np.ndarray]
     mean: np.ndarray
     spread: np.ndarray
+    limit: np.ndarray
 
     def cost(self, sequences: np.ndarray, n: int = ORDER) -> np.ndarray:
         """Bits of the last symbol of each sequence, a column for each language."""
         if n == 0:
             return np.full((len(sequences), len(self.languages)), float(BITS), np.float32)
+        if n not in self.grams:
+            return self.cost(sequences & _mask(n - 1), n - 1)
         known = self.grams[n]
         at = np.minimum(np.searchsorted(known, sequences), len(known) - 1)
         out = self.bits[n][at]
         new = np.flatnonzero(known[at] != sequences)
         if len(new):
             rest = sequences[new]
-            context = rest >> np.uint32(BITS)
+            context = rest >> np.uint64(BITS)
             at = np.minimum(np.searchsorted(self.contexts[n], context), len(self.contexts[n]) - 1)
             backoff = np.where((self.contexts[n][at] == context)[:, None], self.backoff[n][at], 0)
-            out[new] = backoff + self.cost(rest & np.uint32((1 << BITS * (n - 1)) - 1), n - 1)
+            out[new] = backoff + self.cost(rest & _mask(n - 1), n - 1)
         return out
 
     def entropies(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -126,6 +144,11 @@ class LanguageModels:
             length += np.bincount(owner, minlength=len(texts))
         return total / np.maximum(length, 1)[:, None], length
 
+    def strangeness(self, bits: np.ndarray, length: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How far texts lie above the mean of their language, in spreads, less at short lengths."""
+        allowed = self.spread[language] * (1 + REJECT_ERRORS / np.sqrt(np.maximum(length, 1)))
+        return (bits - self.mean[language]) / np.maximum(allowed, 1e-9)
+
 
 def count_sequences(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """How often each four-symbol sequence occurs in each language: lang, gram, n."""
@@ -133,7 +156,7 @@ def count_sequences(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for name, of in rows.groupby("lang"):
-                grams, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+                grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
                 for _, sequences in _sequences(of["text"]):
                     new, times = np.unique(sequences, return_counts=True)
                     grams, back = np.unique(np.concatenate([grams, new]), return_inverse=True)
@@ -144,47 +167,110 @@ def count_sequences(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     return rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_models(counts: DataFrame) -> LanguageModels:
-    """Kneser-Ney models from the table of `count_sequences`.
+def _levels(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney counts of the sequences of every length: n, lang, gram, times, total.
 
     The longest sequences use their counts, shorter ones the number of different
-    symbols before them.  Each order gives up the discount n1 / (n1 + 2 n2), where
-    n1 and n2 sequences occur once and twice, to the next shorter one.
+    symbols before them.  `total` is the sum over all symbols that follow the same
+    context, at most 2^16.
     """
-    table = counts.toPandas()
-    languages = sorted(table["lang"].unique())
-    if not languages:
-        raise ValueError("no text with a language to learn from")
-    own = [table[table["lang"] == x].sort_values("gram") for x in languages]
-    levels = {ORDER: [(x["gram"].to_numpy(np.uint32), x["n"].to_numpy(np.float64)) for x in own]}
+    level = counts.select("lang", "gram", F.col("n").alias("times"))
+    levels = level.withColumn("n", F.lit(ORDER))
     for n in range(ORDER - 1, 0, -1):
-        mask = np.uint32((1 << BITS * n) - 1)
-        levels[n] = [np.unique(grams & mask, return_counts=True) for grams, _ in levels[n + 1]]
-    models = LanguageModels(languages, {}, {}, {}, {}, np.zeros(len(languages)), np.zeros(len(languages)))
+        ending = F.col("gram").bitwiseAND(F.lit(int(_mask(n)))).alias("gram")
+        level = level.groupBy("lang", ending).agg(F.count(F.lit(1)).alias("times"))
+        levels = levels.unionByName(level.withColumn("n", F.lit(n)))
+    context = Window.partitionBy("n", "lang", F.shiftrightunsigned("gram", BITS))
+    return levels.withColumn("total", F.sum("times").over(context))
+
+
+def fit_models(counts: DataFrame, cells: int = CELLS) -> LanguageModels:
+    """Kneser-Ney models from the table of `count_sequences`, with `cells` costs at most.
+
+    Each order gives up the discount n1 / (n1 + 2 n2), where n1 and n2 sequences occur
+    once and twice, to the next shorter one; so do sequences too rare to be held.
+    Without any text to learn from there are no languages.
+    """
+    levels = _levels(counts).checkpoint()
+    size = F.floor(F.log2("times")).cast("int")
+    sizes = levels.groupBy("n", "lang", size.alias("size")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("times") == 1).alias("once"), F.count_if(F.col("times") == 2).alias("twice")
+    ).toPandas()
+    languages = sorted(sizes["lang"].unique())
+    none = np.zeros(len(languages))
+    models = LanguageModels(languages, {}, {}, {}, {}, none.copy(), none.copy(), none + 1)
+    if not languages:
+        return models
+    # The longest sequences go first: the shorter ones stand in for them.
+    least = pd.Series(0, range(1, ORDER + 1))
+    for n in range(ORDER, 0, -1):
+        while least[n] < 64 and sizes["rows"][sizes["size"] >= sizes["n"].map(least)].sum() * len(languages) > cells:
+            least[n] += 1
+    rare = sizes.groupby(["n", "lang"])[["once", "twice"]].sum()
+    table = levels.filter(size >= F.element_at(F.array(*map(F.lit, least.tolist())), F.col("n"))).toPandas()
+    table["gram"] = table["gram"].to_numpy(np.int64).view(np.uint64)
+    groups = dict(list(table.sort_values("gram").groupby(["n", "lang"])))
     for n in range(1, ORDER + 1):
-        every = np.unique(np.concatenate([grams for grams, _ in levels[n]]))
-        contexts = every >> np.uint32(BITS)
+        own = [groups.get((n, x), table[:0]) for x in languages]
+        every = np.unique(np.concatenate([x["gram"].to_numpy(np.uint64) for x in own]))
+        if not len(every):
+            continue
+        contexts = every >> np.uint64(BITS)
         kept = np.unique(contexts)
         place = np.searchsorted(kept, contexts)
-        shorter = 2.0 ** -models.cost(every & np.uint32((1 << BITS * (n - 1)) - 1), n - 1).astype(np.float64)
+        shorter = 2.0 ** -models.cost(every & _mask(n - 1), n - 1).astype(np.float64)
         bits, backoff = np.empty(shorter.shape, np.float32), np.empty((len(kept), len(languages)), np.float32)
-        for k, (grams, times) in enumerate(levels[n]):
-            count = np.zeros(len(every))
-            count[np.searchsorted(every, grams)] = times
-            once, twice = np.sum(times == 1), np.sum(times == 2)
+        for k, rows in enumerate(own):
+            once, twice = rare.loc[(n, languages[k])]
             discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-            total = np.bincount(place, count, len(kept))
-            kinds = np.bincount(place, count > 0, len(kept))
-            free = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-            seen = np.maximum(count - discount, 0) / np.maximum(total, 1)[place]
+            seen = np.zeros(len(every))
+            seen[np.searchsorted(every, rows["gram"].to_numpy(np.uint64))] = (rows["times"] - discount) / rows["total"]
+            free = np.maximum(1 - np.bincount(place, seen, len(kept)), 1e-12)
             bits[:, k] = -np.log2(seen + free[place] * shorter[:, k])
             backoff[:, k] = -np.log2(free)
         models.grams[n], models.bits[n] = every, bits
         models.contexts[n], models.backoff[n] = kept, backoff
-    for k, (grams, times) in enumerate(levels[ORDER]):
-        cost = models.cost(grams)[:, k]
-        models.mean[k] = np.average(cost, weights=times)
-        models.spread[k] = np.sqrt(np.average((cost - models.mean[k]) ** 2, weights=times))
+        for k, rows in enumerate(own):
+            if len(rows):
+                cost = models.cost(rows["gram"].to_numpy(np.uint64), n)[:, k]
+                models.mean[k] = np.average(cost, weights=rows["times"])
+                models.spread[k] = np.sqrt(np.average((cost - models.mean[k]) ** 2, weights=rows["times"]))
+    return models
+
+
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", cells: int = CELLS) -> LanguageModels:
+    """Models of the languages that `lang` names, with rejection set by unseen texts.
+
+    One text in `UNSEEN`, chosen by its hash, is left out of the models, unless its
+    language has no other.  Each language
+    then accepts all but `REJECT_SHARE` of its own texts among these, and whatever lies
+    within one spread of its mean.  Rows without text or language teach nothing.
+    """
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    unseen = F.pmod(F.xxhash64("text"), F.lit(UNSEEN)) == 0
+    counts = count_sequences(rows.withColumn("lang", F.concat(F.when(unseen, "-").otherwise("+"), "lang")))
+    counts = counts.select(F.expr("substr(lang, 2)").alias("lang"), F.col("lang").startswith("-").alias("unseen"), "gram", "n")
+    counts = counts.checkpoint()
+    alone = counts.groupBy("lang").agg(F.bool_and("unseen").alias("alone")).filter("alone")
+    models = fit_models(counts.filter(~F.col("unseen")).unionByName(counts.join(alone, "lang", "left_semi")), cells)
+    if not models.languages:
+        return models
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        for batch in batches:
+            batch = batch[batch["lang"].isin(model.languages)]
+            entropy, length = model.entropies(batch["text"])
+            own = np.searchsorted(model.languages, batch["lang"].to_numpy(str)) if len(batch) else np.empty(0, int)
+            strange = model.strangeness(entropy[np.arange(len(batch)), own], length, own)
+            yield pd.DataFrame({"lang": batch["lang"], "strange": strange})
+
+    measured = rows.filter(unseen).mapInPandas(measure, "lang string, strange double")
+    limits = measured.groupBy("lang").agg(F.percentile_approx("strange", 1 - REJECT_SHARE, 10_000).alias("limit"))
+    for row in limits.collect():
+        k = models.languages.index(row["lang"])
+        models.limit[k] = max(row["limit"], 1.0)
     return models
 
 
@@ -197,11 +283,16 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> Dat
     """`docs` with lang_pred, score (0 to 1), bits (a character) and rejected added.
 
     lang_pred is `und`, with score 0 and rejected, if the text is null or has no
-    letter.  Languages that tie go to the first in alphabetical order.  Every row
+    letter, or if the models know no language.  Languages that tie go to the first in
+    alphabetical order.  The score compares the languages as 200 characters of the text
+    would, or all if there are fewer: longer texts would always give 0 or 1.  Every row
     stays, and only the text decides.  Columns of these names are replaced.
     """
     added = ["lang_pred", "score", "bits", "rejected"]
     docs = docs.drop(*added)
+    if not models.languages:
+        nothing = {"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits": F.lit(0.0), "rejected": F.lit(True)}
+        return docs.withColumns(nothing)
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,13 +303,12 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> Dat
             bits = entropy[np.arange(len(rows)), best]
             blank = np.array([x is None or not any(map(str.isalpha, x)) for x in rows[text]], bool)
             odds = 2.0 ** ((bits[:, None] - entropy) * np.minimum(length, 200)[:, None])
-            limit = REJECT_SPREAD + REJECT_ERRORS / np.sqrt(np.maximum(length, 1))
             names = np.array(model.languages, object)[best]
             yield rows.assign(
                 lang_pred=np.where(blank, UNKNOWN, names),
                 score=np.where(blank, 0.0, 1 / odds.sum(1)),
                 bits=np.where(blank, 0.0, bits),
-                rejected=blank | (bits > model.mean[best] + limit * model.spread[best]),
+                rejected=blank | (model.strangeness(bits, length, best) > model.limit[best]),
             )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

@@ -111,10 +111,12 @@ def fit_trees(x: np.ndarray, y: np.ndarray) -> BoostedTrees:
 
     Every level adds up gradients in BINS bins for each node and statistic and
     splits each node where the loss falls most; equal gains go to the first
-    statistic and the lowest limit.
+    statistic and the lowest limit.  Without rows there are no trees, and every
+    score is 0.5.
     """
     if not len(y):
-        raise ValueError("no labelled text to learn from")
+        nothing = np.zeros((0, 2**DEPTH - 1))
+        return BoostedTrees(0.0, nothing.astype(np.int64), nothing, np.zeros((0, 2**DEPTH)))
     edges = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
     binned = np.stack([np.searchsorted(edges[:, f], x[:, f]) for f in range(x.shape[1])], 1)
     rate = np.clip(y.mean(), 1e-3, 1 - 1e-3)

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from martlet.llm.quality import score_quality
 
 
@@ -19,5 +17,5 @@ def test_held_out_accuracy_and_odd_rows(spark, documents, odd_rows):
     assert all(score[i] > 0.5 for i, _ in good[100:])
     assert all(score[i] < 0.5 for i, _ in bad[100:])
     assert score_quality(documents(good), labels, sample=120).count() == 150
-    with pytest.raises(ValueError, match="no labelled"):
-        score_quality(documents([]), labels)
+    assert score_quality(documents([]), labels).collect() == []
+    assert {r.score for r in score_quality(documents(good[:3]), labels.limit(0)).collect()} == {0.5}
