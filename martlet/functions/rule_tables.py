@@ -72,7 +72,8 @@ def matching_rules(rows: DataFrame, rules: DataFrame, columns: tuple[str, ...] =
     # A short list: the lengths of text that the rules name in each column.
     lengths = terms.agg(F.collect_set(F.struct("column", "match", F.length("value").alias("length")))).scalar()
     tested = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns]))
-    values = rows.select(*columns).distinct().select(F.struct(*columns).alias("of"), tested.alias("t"))
+    # Read twice below: the checkpoint spares a second pass over the rows.
+    values = rows.select(*columns).distinct().checkpoint().select(F.struct(*columns).alias("of"), tested.alias("t"))
     values = values.select("of", "t.column", "t.text").filter(F.col("text").isNotNull())
 
     last = F.length("text") - F.col("length") + 1
@@ -131,9 +132,9 @@ def audit_rules(rows: DataFrame, rules: DataFrame, columns: tuple[str, ...] = TO
     the others (ties: the smallest number): rule_no, label, matched, decided, blocking_rule.
 
     A rule that decides nothing can go without changing any of these rows."""
-    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows"))
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     decided_by = F.min("rule_no").over(Window.partitionBy(*columns))
-    pairs = matching_rules(rows, rules, columns).withColumn("by", decided_by)
+    pairs = matching_rules(counted, rules, columns).withColumn("by", decided_by)
     pairs = pairs.select(*[F.col(c).alias(f"_{c}") for c in columns], "rule_no", "by")
     by_rule = (
         counted.join(pairs, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
