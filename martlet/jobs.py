@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martlet.config import MartOptions, ReportWindow
 from martlet.functions.rules import CHANNEL_RULES
 from martlet.plans import behaviour, funnel, lengths, nightly, orders as order_reports, persons
+from martlet.plans import late as late_figures
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
 from martlet.plans.stages import FACT_COLUMNS, IDENTITY, MartStages
@@ -636,13 +637,37 @@ def restate_traffic_mart(spark: SparkSession, data_dir: str, cutoff: int | None
     no rows.
     """
     merged = merge_late_events(spark, data_dir, cutoff, out_dir)
+    return _write_windows(spark, data_dir, merged, _late_windows(spark, data_dir, cutoff), out_dir)
+
+
+def _late_windows(spark: SparkSession, data_dir: str, cutoff: int | None) -> list[ReportWindow]:
+    """The windows on whose dates late rows fall that are new to the log."""
     new = ingest.new_late_rows(_log(spark, data_dir), _late(spark, data_dir), cutoff)
     windows = windows_of(spark, f"{data_dir}/extract_windows.parquet")
     bounds = spark.createDataFrame([(w.window_id, w.start, w.end) for w in windows], "window_id bigint, start date, end date")
     days = new.select(event_day("event_date").alias("day")).distinct()
     hit = bounds.join(days, F.col("day").between(F.col("start"), F.col("end")), "left_semi").select("window_id")
     affected = {r.window_id for r in hit.collect()}
-    return _write_windows(spark, data_dir, merged, [w for w in windows if w.window_id in affected], out_dir)
+    return [w for w in windows if w.window_id in affected]
+
+
+def restated_figures(spark: SparkSession, data_dir: str, cutoff: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Which report figures late events change, from what value to what value.
+
+    Computes the affected windows over the log and over the merged log; the tables that
+    dashboards read stay as they are, so that a restatement can be reviewed first."""
+    windows = _late_windows(spark, data_dir, cutoff)
+    merged = merge_late_events(spark, data_dir, cutoff, out_dir)
+    if not windows:
+        nothing = spark.createDataFrame([], f"window_id bigint, {REPORT_SCHEMA}")
+        return late_figures.changed_figures(nothing, nothing)
+    before, after = (TrafficReport(log, windows).traffic_mart.checkpoint() for log in (_log(spark, data_dir), merged))
+    return late_figures.changed_figures(before, after)
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each date's events were on the days after it, to know when to publish."""
+    return late_figures.arrival_completeness(_log(spark, data_dir), _late(spark, data_dir))
 
 
 # -------------------------------------------------------------- streaming
