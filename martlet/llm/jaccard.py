@@ -11,7 +11,9 @@ have to pass this test under two orders before any two sets are compared:
 
 Texts with equal sets count as one throughout.  Sets that can reach each other over
 the tokens they still share form a group; groups are compared in blocks of bounded
-size, and a block returns only the links that hold its components together.
+size.  There a pair must share a first token under each of the two orders before its
+whole sets are compared, and a block returns only the links that hold its components
+together.
 """
 
 from __future__ import annotations
@@ -100,45 +102,64 @@ def _in_other_sets(postings: DataFrame) -> DataFrame:
     )
 
 
+class _Postings:
+    """Which sets of a block hold a token: those of `inside`, by token."""
+
+    def __init__(self, sets: list[np.ndarray], inside: np.ndarray) -> None:
+        self.count = len(sets)
+        tokens = np.concatenate([sets[i] for i in inside])
+        order = np.argsort(tokens, kind="stable")
+        self.tokens = tokens[order]
+        self.owner = np.repeat(inside, [len(sets[i]) for i in inside])[order]
+
+    def common(self, tokens: np.ndarray) -> np.ndarray:
+        """How many of these tokens each set of the block holds."""
+        begin = np.searchsorted(self.tokens, tokens, "left")
+        count = np.searchsorted(self.tokens, tokens, "right") - begin
+        ends = np.cumsum(count)
+        places = np.arange(count.sum()) + np.repeat(begin - (ends - count), count)
+        return np.bincount(self.owner[places], minlength=self.count)
+
+
 def _linked(block: pd.DataFrame) -> pd.DataFrame:
     """Links between the sets of a block that join the same components as all its
     links: each set with one that stands for its component.
 
+    Whole sets are compared only where the first tokens by hash and the first ones
+    by rarity both meet, and where no earlier link has joined the two.
+
     `side` is 0 and 1 for two different blocks, of which only pairs across are
     compared, and 0 throughout for a block with itself.
     """
     sizes = block["size"].to_numpy()
-    tokens = np.concatenate(list(block["tokens"]))
-    owner = np.repeat(np.arange(len(block)), sizes)
-    left = np.flatnonzero(block["side"] == 0)
     right = np.flatnonzero(block["side"] == block["side"].max())
-    inside = np.isin(owner, right)
-    order = np.argsort(tokens[inside], kind="stable")
-    sorted_tokens, sorted_owner = tokens[inside][order], owner[inside][order]
-    begin = np.searchsorted(sorted_tokens, tokens, "left")
-    count = np.searchsorted(sorted_tokens, tokens, "right") - begin
-    at = np.cumsum(sizes) - sizes
+    whole = list(block["tokens"])
+    by_hash = [x[: len(x) - _least_common(len(x)) + 1] for x in whole]
+    by_rarity = list(block["rarest"])
+    orders = [(x, _Postings(x, right)) for x in (by_rarity, by_hash)]
+    all_tokens = _Postings(whole, right)
     label = np.arange(len(block))
-    for i in left:
-        own = slice(at[i], at[i] + sizes[i])
-        ends = np.cumsum(count[own])
-        if not ends[-1]:
+    for i in np.flatnonzero(block["side"] == 0):
+        open_pairs = label != label[i]
+        for first, postings in orders:
+            if open_pairs.any():
+                open_pairs &= postings.common(first[i]) > 0
+        if not open_pairs.any():
             continue
-        places = np.arange(ends[-1]) + np.repeat(begin[own] - (ends - count[own]), count[own])
-        common = np.bincount(sorted_owner[places], minlength=len(block))
-        near = 100 * common >= PERCENT * (sizes[i] + sizes - common)
-        near[i] = True
-        joined = np.unique(label[near & (common > 0) | (np.arange(len(block)) == i)])
-        if len(joined) > 1:
+        common = all_tokens.common(whole[i])
+        near = open_pairs & (100 * common >= PERCENT * (sizes[i] + sizes - common))
+        if near.any():
+            joined = np.unique(np.append(label[near], label[i]))
             label[np.isin(label, joined)] = joined[0]
     signatures = block["signature"].to_numpy()
     moved = label != np.arange(len(block))
     return pd.DataFrame({"a": signatures[moved], "b": signatures[label[moved]]})
 
 
-def _compare(sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _compare(sets: DataFrame, meeting: DataFrame, groups: DataFrame) -> DataFrame:
     """Links within each group.  Large groups are cut into blocks, every two of
-    which meet once; small ones share blocks."""
+    which meet once; small ones share blocks.  `meeting` holds the first tokens by
+    rarity of each set."""
     running = Window.partitionBy("component").orderBy("node").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         groups.join(sets.select(F.col("signature").alias("node"), "size").distinct(), "node")
@@ -147,8 +168,10 @@ def _compare(sets: DataFrame, groups: DataFrame) -> DataFrame:
     )
     bins = sets.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // BLOCK_TOKENS + 1
     other = F.col("other")
+    rarest = meeting.groupBy("signature").agg(F.collect_set("token").alias("rarest"))
     return (
         sets.join(placed.drop("size"), F.col("signature") == F.col("node"))
+        .join(rarest, "signature")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
@@ -160,6 +183,7 @@ def _compare(sets: DataFrame, groups: DataFrame) -> DataFrame:
             "signature",
             "size",
             "tokens",
+            "rarest",
         )
         .groupBy("cell", "first", "second")
         .applyInPandas(_linked, "a long, b long")
@@ -216,7 +240,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     groups = connected_components(
         meeting.join(first, "token").select(F.col("signature").alias("a"), "b"), scratch, "groups"
     )
-    found = connected_components(_compare(sets, groups), scratch, "found")
+    found = connected_components(_compare(sets, meeting, groups), scratch, "found")
 
     joined = summaries.select("doc_id", "size", "signature").join(
         found.withColumnRenamed("node", "signature"), "signature", "left"
