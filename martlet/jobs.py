@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlet.config import MartOptions, ReportWindow
 from martlet.functions.rules import CHANNEL_RULES
-from martlet.plans import behaviour, funnel, lengths, nightly, orders as order_reports, persons
+from martlet.plans import behaviour, campaigns, funnel, lengths, nightly, orders as order_reports, persons
 from martlet.plans import late as late_figures
 from martlet.plans.fact import EventFact
 from martlet.plans.reports import ROLLUP_COLUMNS, TrafficReport
@@ -578,6 +578,16 @@ def order_channel_credit(spark, data_dir, window=OCTOBER, days=30):
     return order_reports.credit_channels(_log(spark, data_dir), _window(spark, data_dir, window), days)
 
 
+def install_cohort_value(spark, data_dir, days=30):
+    """Buyers, orders and revenue of new users in the first days after install, by month and channel."""
+    return campaigns.install_cohort_value(_log(spark, data_dir), days)
+
+
+def channel_removal_effect(spark, data_dir, window=OCTOBER):
+    """Orders that would be lost without each marketing channel, judged from all campaign paths."""
+    return campaigns.channel_removal_effect(_log(spark, data_dir), _window(spark, data_dir, window))
+
+
 def channel_rule_impact(spark, data_dir, window=OCTOBER, revised=None):
     """What revised channel rules would move."""
     return funnel.rule_impact(_log(spark, data_dir), _window(spark, data_dir, window), revised)

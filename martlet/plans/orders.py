@@ -21,10 +21,31 @@ EXACT = "decimal(38,10)"
 DAY_MICROS = 24 * 3600 * 10**6
 
 
-def _purchases(events: DataFrame, window: ReportWindow) -> DataFrame:
-    """Purchase rows of the window with their exact amounts."""
-    rows = window_events(events, window).filter(F.lower("event_name").isin(*PURCHASE_EVENTS))
-    return rows.withColumn("amount", order_amount(F.col("value"), kind=EXACT))
+def _purchases(rows: DataFrame) -> DataFrame:
+    """Purchase rows with their exact amounts."""
+    named = rows.filter(F.lower("event_name").isin(*PURCHASE_EVENTS))
+    return named.withColumn("amount", order_amount(F.col("value"), kind=EXACT))
+
+
+def placed_orders(rows: DataFrame) -> DataFrame:
+    """The orders among event rows: device, at, transaction_id, revenue, order_date.
+
+    Device and time are those of the order's earliest purchase row.
+    """
+    time = F.col("max_event_timestamp_micros")
+    device = F.col("app_instance_id")
+    first = F.min(F.struct(time.alias("at"), device.isNull().alias("no_device"), device.alias("device")))
+    return (
+        _purchases(rows)
+        .groupBy("transaction_id")
+        .agg(
+            first.alias("first"),
+            F.coalesce(F.round(F.max("amount"), 0), F.lit(0)).cast("decimal(25,0)").alias("revenue"),
+            F.min("event_date").alias("order_date"),
+        )
+        .filter("transaction_id is not null")
+        .select("first.device", "first.at", "transaction_id", "revenue", "order_date")
+    )
 
 
 def reconcile_orders(events: DataFrame, window: ReportWindow, revenue_scale: int = 2) -> DataFrame:
@@ -38,7 +59,7 @@ def reconcile_orders(events: DataFrame, window: ReportWindow, revenue_scale: int
     """
     counted = F.col("event_name") == ORDER_EVENT
     orders = (
-        _purchases(events, window)
+        _purchases(window_events(events, window))
         .groupBy("transaction_id")
         .agg(
             # Rows without an id are dropped by this column, after their amounts were read.
@@ -85,14 +106,7 @@ def credit_channels(events: DataFrame, window: ReportWindow, days: int = 30) ->
     """
     span = days * DAY_MICROS
     time = F.col("max_event_timestamp_micros")
-    first = F.min(F.struct(time.alias("at"), F.col("app_instance_id").isNull().alias("no_device"), F.col("app_instance_id").alias("device")))
-    orders = (
-        _purchases(events, window)
-        .groupBy("transaction_id")
-        .agg(first.alias("first"), F.coalesce(F.round(F.max("amount"), 0), F.lit(0)).cast("decimal(25,0)").alias("revenue"))
-        .filter("transaction_id is not null")
-        .select(F.col("first.device").alias("device"), F.col("first.at").alias("at"), "transaction_id", "revenue")
-    )
+    orders = placed_orders(window_events(events, window)).drop("order_date")
     period = F.floor(F.col("at") / F.lit(span))
     touches = (
         events.filter(F.col("cid").isNotNull() & F.col("app_instance_id").isNotNull())
