@@ -7,6 +7,7 @@ where a job names them, `labels`, `benchmark`, `embeddings` and `conversations`.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,6 @@ SHARDS = 24
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Score from which a text counts as good.
 GOOD = 0.3
-#: Pseudonyms can be linked between runs only under one key; production runs pass their own secret.
-DEMO_KEY = b"replace with a secret of your own"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,9 +46,14 @@ def dedup_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(docs)
 
 
-def pseudonymise_documents(spark: SparkSession, data_dir: str, key: bytes = DEMO_KEY) -> DataFrame:
-    """Every document with its personal data replaced by linkable pseudonyms."""
-    return pseudonymise(_table(spark, data_dir, "documents"), key)
+def pseudonymise_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced by linkable pseudonyms.
+
+    Pass a secret key of your own to link values between runs, or to turn pseudonyms
+    back.  Without one, each call draws a new key and forgets it: values are linked
+    across the documents of its result only, and nobody can reverse them.
+    """
+    return pseudonymise(_table(spark, data_dir, "documents"), secrets.token_bytes(32) if key is None else key)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

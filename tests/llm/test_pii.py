@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from martlet.llm.jobs import pseudonymise_documents
 from martlet.llm.pii import check_digit, permute, pseudonym, pseudonymise
 
 KEY = b"a key for the tests"
@@ -89,3 +90,17 @@ def test_amounts_are_no_phone_numbers(documents):
     found = {r.doc_id: r.text for r in pseudonymise(documents(list(enumerate(clean + private))), KEY).collect()}
     assert [found[i] for i in range(len(clean))] == clean
     assert not any("612 345 678" in x for x in found.values())
+
+
+def test_each_call_without_a_key_draws_its_own(spark, documents, tmp_path):
+    # Made-up address.
+    text = "write to jo.doe@example.com"
+    documents([(1, text), (2, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def texts(key=None):
+        return {r.text for r in pseudonymise_documents(spark, str(tmp_path), key).collect()}
+
+    first, second = texts(), texts()
+    assert len(first) == len(second) == 1
+    assert len({text} | first | second) == 3
+    assert texts(KEY) == texts(KEY)
