@@ -71,12 +71,15 @@ def _phrases(
     """
     hashes, spelled = _extended(_hashes([lang.encode()]), coded), words
     around = missed(hashes) if missed else np.zeros(len(words), bool)
+    # Whether the pass without `missed` counts a phrase: a chance hit in the bit table
+    # must not pass for that where the phrase's own parts are not proposed.
+    reached = np.ones(len(words), bool)
     place = np.flatnonzero(ids > 0)
     gram = ids[place]
     for length in range(2, longest + 1):
         pairs = np.flatnonzero(np.diff(place) == 1)
         left, right = gram[pairs], gram[pairs + 1]
-        known = proposed(hashes)
+        known = reached & proposed(hashes)
         known, near = known[left] & known[right], around[left] | around[right]
         followed = known | near
         pairs, known, near = pairs[followed], known[followed], near[followed]
@@ -85,8 +88,8 @@ def _phrases(
         before, word = np.divmod(distinct, len(words))
         spelled = pc.binary_join_element_wise(spelled.take(pa.array(before)), words.take(pa.array(word)), " ")
         hashes = _extended(hashes[before], coded[word])
-        around, counted = np.zeros(len(distinct), bool), np.zeros(len(distinct), bool)
-        around[code[near]] = True
+        around, reached, counted = (np.zeros(len(distinct), bool) for _ in range(3))
+        around[code[near]], reached[code[known]] = True, True
         counted[code[near & ~known if missed else known]] = True
         yield pa.table(
             {"phrase": spelled.filter(pa.array(counted)), "times": np.bincount(code, minlength=len(distinct))[counted]}

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from martlet.llm import phrases
 from martlet.llm.phrases import collocations, frequent_phrases
 
 
@@ -56,6 +57,21 @@ def test_equals_brute_force(documents, rows, sample):
     assert sorted(map(tuple, found)) == plain(rows, 12, 40)
 
 
+def test_chance_hits_in_the_bit_table_lose_nothing(documents, monkeypatch):
+    """Half of the made-up phrases are in single documents that the sample mostly lacks,
+    and the table is so small that many of these seem to be proposed."""
+    monkeypatch.setattr(phrases, "_BITS", 15)
+    draw = random.Random(5)
+    rows = []
+    for i in range(300):
+        own = [f"w{i}-{k}" for k in range(6)]
+        rows.append(("en", " . ".join(" ".join(draw.choice((own, own[::-1]))) for _ in range(30))))
+    found = frequent_phrases(documents(rows, "lang string, text string").repartition(3), support=10, sample=0.3).collect()
+    expected = {" ".join(p): a for p, a in plain_counts(rows)["en"].items() if a >= 10 or not p}
+    expected[""] = sum(len(text.replace(".", " ").split()) for _, text in rows)
+    assert sorted((r.phrase, r.times) for r in found) == sorted(expected.items())
+
+
 def test_counts_are_complete(documents, rows):
     found = frequent_phrases(documents(rows, "lang string, text string"), support=5).collect()
     expected = {
