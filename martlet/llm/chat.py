@@ -9,6 +9,7 @@ that hold control strings are escaped and cannot pretend to be turns.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
@@ -21,6 +22,9 @@ from tokenizers import Tokenizer, processors
 
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
+#: Characters of the conversations that a task holds with their tokens, but for one
+#: that is longer.
+PIECE = 1 << 20
 
 
 def escape(text: str) -> str:
@@ -80,6 +84,30 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _conversations(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[str | None, list[tuple[str, str]]]]:
+    """Each conversation's id and (role, text) turns, from rows that are sorted by
+    conversation; one may reach over several batches."""
+    rows = (x for of in batches for x in zip(of["conv_id"], of["alone"], of["role"], of["text"], strict=True))
+    for (conv_id, _), turns in itertools.groupby(rows, lambda x: x[:2]):
+        yield conv_id, [x[2:] for x in turns]
+
+
+def _encoded(conversations: Iterable[tuple[str | None, list[tuple[str, str]]]], tokenizer: Tokenizer) -> Iterator[pd.DataFrame]:
+    """Rows of `format_conversations`, in pieces of about `PIECE` characters."""
+    columns = ["conv_id", "formatted", "ids", "starts", "ends", "loss"]
+    out, size = [], 0
+    for conv_id, turns in conversations:
+        formatted, spans = render(turns)
+        tokens = tokenizer.encode(formatted)
+        starts, ends = np.array(tokens.offsets, np.int32).reshape(-1, 2).T
+        out.append((conv_id, formatted, np.array(tokens.ids, np.int32), starts, ends, loss_mask(starts, ends, spans)))
+        size += len(formatted)
+        if size >= PIECE:
+            yield pd.DataFrame(out, columns=columns)
+            out, size = [], 0
+    yield pd.DataFrame(out, columns=columns)
+
+
 def format_conversations(turns: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     """One row for each conversation of `turns` (conv_id, turn, role, text):
     conv_id, formatted, ids, starts, ends (place of each token in characters) and
@@ -90,31 +118,26 @@ def format_conversations(turns: DataFrame, tokenizer_file: str | Path) -> DataFr
     row without conv_id is a conversation of its own.  Other columns are ignored.
     The file on this machine defines a byte-level tokenizer; its vocabulary gets
     the three control strings as further tokens.
+
+    Sorted turns stream through the tasks, which hold `PIECE` characters with their
+    tokens at a time, however many conversations there are.
     """
     shared = turns.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(shared.value)
-        for rows in batches:
-            out = []
-            for conv_id, of in zip(rows["conv_id"], rows["turns"], strict=True):
-                formatted, spans = render((x["role"], x["text"]) for x in of)
-                tokens = tokenizer.encode(formatted)
-                starts, ends = np.array(tokens.offsets, np.int32).reshape(-1, 2).T
-                out.append((conv_id, formatted, tokens.ids, starts, ends, loss_mask(starts, ends, spans)))
-            yield pd.DataFrame(out, columns=["conv_id", "formatted", "ids", "starts", "ends", "loss"])
-
-    kind = turns.schema["conv_id"].dataType.simpleString()
+        return _encoded(_conversations(batches), _tokenizer(shared.value))
+
     role, text = (F.coalesce(F.col(x), F.lit("")).alias(x) for x in ("role", "text"))
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text").cast("string"))
     return (
-        turns.groupBy("conv_id", alone.alias("alone"))
-        .agg(F.array_sort(F.collect_list(F.struct("turn", role, text))).alias("turns"))
-        .select("conv_id", "turns")
+        turns.select(F.col("conv_id").cast("string").alias("conv_id"), alone.alias("alone"), "turn", role, text)
+        .repartition("conv_id", "alone")
+        .sortWithinPartitions("conv_id", "alone", "turn", "role", "text")
         .mapInPandas(
             encode,
-            f"conv_id {kind}, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>",
+            "conv_id string, formatted string, ids array<int>, starts array<int>, ends array<int>, loss array<boolean>",
         )
+        .withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
     )
 
 
@@ -124,7 +147,7 @@ def checksums(formatted: DataFrame) -> DataFrame:
     and loss_sha256 (the text under the loss mask), formatted_chars."""
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+        for rows in (of.iloc[i : i + 500] for of in batches for i in range(0, len(of), 500)):
             turns = [read_turns(x) for x in rows["formatted"]]
             learned = [
                 masked_text(*x) for x in zip(rows["formatted"], rows["starts"], rows["ends"], rows["loss"], strict=True)
@@ -140,11 +163,11 @@ def checksums(formatted: DataFrame) -> DataFrame:
                 }
             )
 
-    kind = formatted.schema["conv_id"].dataType.simpleString()
-    return formatted.mapInPandas(
-        read, f"conv_id {kind}, n_turns long, turns string, learned string, loss_chars long, formatted_chars long"
+    read_back = formatted.select(F.col("conv_id").cast("string").alias("conv_id"), "formatted", "starts", "ends", "loss")
+    return read_back.mapInPandas(
+        read, "conv_id string, n_turns long, turns string, learned string, loss_chars long, formatted_chars long"
     ).select(
-        "conv_id",
+        F.col("conv_id").cast(formatted.schema["conv_id"].dataType).alias("conv_id"),
         "n_turns",
         F.sha2("turns", 256).alias("turns_sha256"),
         "loss_chars",

@@ -1,7 +1,9 @@
 import os
 
 import numpy as np
+import pandas as pd
 
+from martlet.llm import chat
 from martlet.llm.chat import checksums, escape, format_conversations, loss_mask, masked_text, read_turns, render, unescape
 
 #: Made-up turns; the second tries to forge further ones.
@@ -38,3 +40,22 @@ def test_only_assistant_texts_are_learned(spark):
     assert out.filter("conv_id is null").count() == 2
     assert {r.conv_id: r.loss_chars for r in checksums(out).filter("conv_id > 1").collect()} == {2: 0, 3: 250_000}
     assert format_conversations(turns.limit(0), tokenizer).collect() == []
+
+
+def test_large_ids_stay_beside_rows_without_one(spark):
+    rows = [(2**62 + 1, 0, "assistant", "made up"), (None, 0, "user", "alone")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    out = checksums(format_conversations(turns, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    assert {r.conv_id for r in out.collect()} == {2**62 + 1, None}
+
+
+def test_a_task_holds_few_conversations_at_a_time(monkeypatch):
+    """One batch of made-up turns leaves the task in pieces, as do turns over two batches."""
+    monkeypatch.setattr(chat, "PIECE", 1000)
+    rows = pd.DataFrame([(str(i), None, *turn) for i in range(200) for turn in TURNS], columns=["conv_id", "alone", "role", "text"])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = chat._tokenizer(f.read())
+    pieces = list(chat._encoded(chat._conversations([rows[:402], rows[402:]]), tokenizer))
+    longest = len(render(TURNS)[0])
+    assert max(x["formatted"].str.len().sum() for x in pieces) < 1000 + longest
+    assert [read_turns(x) for of in pieces for x in of["formatted"]] == [TURNS] * 200
