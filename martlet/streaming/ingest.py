@@ -40,8 +40,9 @@ def _batch_writer(table: str, quarantine: str, source: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         good, bad = validate_events(batch)
         tag = [F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("ingest_batch")]
-        replace_partitions(good.select("*", *tag), table, ["source", "ingest_batch"])
-        replace_partitions(bad.select("*", *tag), quarantine, ["source", "ingest_batch"])
+        # A batch is one partition: shuffled by it, all rows would meet in one task.
+        replace_partitions(good.select("*", *tag), table, ["source", "ingest_batch"], rebalance=False)
+        replace_partitions(bad.select("*", *tag), quarantine, ["source", "ingest_batch"], rebalance=False)
 
     return write
 

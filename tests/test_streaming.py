@@ -11,6 +11,7 @@ from martlet.schema import EVENT_COLUMNS, LATE_SCHEMA
 from martlet.sources.events import read_events, read_late_events
 from martlet.sources.ingest import merge_late_events, validate_events
 from martlet.streaming.channels import run_session_channel_stream
+from martlet.streaming.ingest import read_event_table, run_ingest_stream
 
 from helpers import event, events_df
 
@@ -30,6 +31,17 @@ def test_stream_ingest_is_exactly_once(spark, data_root, scratch):
     assert first.filter(F.col("loaded_at").isNull()).count() == log.count()
 
 
+def test_a_batch_of_many_files_is_not_written_by_one_task(spark, scratch):
+    root = os.path.join(scratch, "stream-files")
+    for i in range(3):
+        events_df(spark, [event("x", i)]).coalesce(1).write.parquet(f"{root}/log{i}.parquet")
+    paths = (f"{root}/{x}" for x in ("events", "quarantine", "checkpoint"))
+    run_ingest_stream(spark, f"{root}/log*.parquet", False, *paths)
+    table = read_event_table(spark, f"{root}/events")
+    assert table.count() == 3
+    assert len(table.inputFiles()) > 1
+
+
 def test_stream_funnel_equals_batch(spark, data_root, scratch):
     d = os.path.join(data_root, SAMPLE)
     streamed = jobs.stream_channel_funnel(spark, d, out_dir=os.path.join(scratch, "stream-funnel"))
