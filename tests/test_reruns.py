@@ -83,6 +83,15 @@ def test_merged_log_follows_values_that_change_columns_and_dates_that_leave(spar
         }
 
 
+def test_rows_of_a_large_date_are_merged_in_parts(spark, folder, monkeypatch):
+    monkeypatch.setattr(ingest, "PART_ROWS", 3)
+    rows = [event("view_item", i) for i in range(12)]
+    late = late_df(spark, [(1, rows[0]), (1, event("view_item", 12))])
+    merged = ingest.merge_changed_dates(events_df(spark, rows * 2), late, f"{folder}/merged", f"{folder}/ledger")
+    times = [r.max_event_timestamp_micros - rows[0]["max_event_timestamp_micros"] for r in merged.collect()]
+    assert sorted(times) == [i * 1_000_000 for i in range(13)]
+
+
 def test_a_batch_delivered_again_replaces_the_old_one(spark, folder):
     tables = [f"{folder}/{x}" for x in ("events", "quarantine")]
     kept, other = buy("tv-1", "t1"), (2, event("view_item", day="2024-10-05"))
