@@ -341,3 +341,23 @@ def test_stages_after_a_stored_one_stay_the_same(spark, tmp_path):
     assert "max_event_params" not in stored.fact._jdf.queryExecution().optimizedPlan().toString()
     for name in ("item_rows", "carts", "fact"):
         assert normalize(stored[name].collect()) == normalize(lazy[name].collect())
+
+
+def test_rows_of_one_event_share_their_divisions(spark):
+    """Made-up rows of one moment: an event has the items of all its rows, in any visit."""
+    rows = [
+        event("view_item", 1, item_id="tv-55"),
+        event("VIEW_ITEM", 1, item_id="mob-1", max_session_id="s2"),
+        event("view_item", 1, max_session_id=None),
+        event("view_item", 2, item_id="tv-55", max_session_id="s3"),
+    ]
+    rep = run(spark, rows)
+    visits = {d: total(rep, division=d)["pdp_visit"] for d in ("IM", "VD", "ALL")}
+    assert visits == {"IM": 2, "VD": 3, "ALL": 3}
+
+
+def test_rows_are_dealt_once(spark):
+    """From the narrowed rows to the entity cube, most rows pass a single shuffle."""
+    cube = TrafficReport(events_df(spark, [event("view_item")]), ReportWindow.of("2024-10-02"), with_history=False).fact.cube_plan
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Scan ")[0].count("Exchange hashpartitioning") == 1
