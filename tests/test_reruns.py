@@ -92,6 +92,20 @@ def test_rows_of_a_large_date_are_merged_in_parts(spark, folder, monkeypatch):
     assert sorted(times) == [i * 1_000_000 for i in range(13)]
 
 
+def test_late_rows_are_found_without_shuffling_the_log(spark, folder):
+    rows = [event("view_item", i, max_event_params="p") for i in range(3)]
+    late = late_df(spark, [(1, rows[0]), (1, event("view_item", 5)), (2, event("view_item", 5)), (2, event("view_item", utm_medium="m"))])
+    log = events_df(spark, rows)
+    new = ingest.new_late_rows(log, late)
+    assert sorted((r.max_event_timestamp_micros - rows[0]["max_event_timestamp_micros"], r.utm_medium or "") for r in new.collect()) == [
+        (0, "m"), (5_000_000, ""),
+    ]
+    plan = new.select("event_date")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Except" not in plan and "max_event_params" not in plan.split("Join LeftAnti")[0]
+    merged = ingest.merge_changed_dates(log, late, f"{folder}/merged", f"{folder}/ledger")
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_delivered_again_replaces_the_old_one(spark, folder):
     tables = [f"{folder}/{x}" for x in ("events", "quarantine")]
     kept, other = buy("tv-1", "t1"), (2, event("view_item", day="2024-10-05"))
