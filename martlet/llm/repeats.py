@@ -21,21 +21,23 @@ from pyspark.sql import functions as F
 
 #: Of some texts, in text order: number of the text, 64-bit hash, 32-bit hash, place in the text.
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-#: Characters cut into windows at a time, and windows compared within a task: bounds on memory.
-_CHARS = 1 << 21
+#: Characters cut into windows at a time, windows compared within a task, and rows returned at a
+#: time: bounds on memory.
+_CHARS = 1 << 19
 _WINDOWS = 1 << 21
+_ROWS = 1 << 16
 #: A mark holds a window's place and how many of its first units stay.
 _STAY = 32
 #: Documents with marks are told from others by 2^_SLOT_BITS longs of 64 bits.
 _SLOT_BITS = 16
 
 
-def _slices(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]:
-    """Texts of about _CHARS characters together, and the number of the first."""
+def _slices(texts: pa.Array, order: np.ndarray) -> Iterator[tuple[int, list[str]]]:
+    """Texts of about _CHARS characters together, taken in this order, and the number of the first."""
     start, size = 0, 0
     held: list[str] = []
-    for i, text in enumerate(texts):
-        held.append(text.as_py())
+    for i, place in enumerate(order.tolist()):
+        held.append(texts[place].as_py())
         size += len(held[-1])
         if size >= _CHARS:
             yield start, held
@@ -44,36 +46,36 @@ def _slices(texts: pa.ChunkedArray) -> Iterator[tuple[int, list[str]]]:
         yield start, held
 
 
-def _settle(rows: pa.Table, same: np.ndarray, found: list[Windows], span: int) -> Iterator[pa.Table]:
+def _settle(rows: pa.RecordBatch, same: np.ndarray, found: list[Windows], span: int) -> Iterator[pa.RecordBatch]:
     """First occurrences among some windows as rows of their own, and the later ones
-    as marks of their documents.  `same` numbers the rows, equal ones alike."""
+    as marks of their documents.  `same` numbers the rows, equal ones alike.  Empties `found`."""
     row, hashes, check, at = (np.concatenate([x[i] for x in found]) for i in range(4))
-    if not len(row):
-        return
+    found.clear()
+    names = ["doc", "version", "hash", "check", "at", "marks"]
     order = np.argsort(hashes, kind="stable")
-    ranked, checked = hashes[order], check[order]
     new = np.ones(len(order), bool)
-    new[1:] = (ranked[1:] != ranked[:-1]) | (checked[1:] != checked[:-1])
-    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(check[order]) != 0)
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
     own = same[row[order]] == same[row[first]]
     later = ~own | (at[order] != at[first])
-    sent = order[~later]
-    nothing = pa.nulls(len(sent), pa.list_(pa.int64()))
-    yield pa.table(
-        [*(c.take(pa.array(row[sent])) for c in rows.columns), hashes[sent], check[sent], at[sent], nothing],
-        names=["doc", "version", "hash", "check", "at", "marks"],
-    )
+    sent, late = order[~later], order[later]
     stay = np.where(own, np.maximum(at[first] + span - at[order], 0), 0)[later]
-    late = order[later]
-    marks = at[late].astype(np.int64) * _STAY + stay
+    del order, new, first, own, later
+    for start in range(0, len(sent), _ROWS):
+        part = sent[start : start + _ROWS]
+        nothing = pa.nulls(len(part), pa.list_(pa.int64()))
+        columns = [c.take(pa.array(row[part])) for c in rows.columns]
+        yield pa.record_batch([*columns, hashes[part], check[part], at[part], nothing], names)
+    if not len(late):
+        return
     by_row = np.argsort(row[late], kind="stable")
-    owner, starts = np.unique(row[late][by_row], return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(late)), pa.int32()), pa.array(marks[by_row]))
+    late, stay = late[by_row], stay[by_row]
+    owner, starts = np.unique(row[late], return_index=True)
+    marks = pa.array(at[late].astype(np.int64) * _STAY + stay)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(late)), pa.int32()), marks)
     none = pa.nulls(len(owner), pa.int32())
-    yield pa.table(
-        [*(c.take(pa.array(owner)) for c in rows.columns), hashes[late][by_row][starts], none, none, lists],
-        names=["doc", "version", "hash", "check", "at", "marks"],
-    )
+    columns = [c.take(pa.array(owner)) for c in rows.columns]
+    yield pa.record_batch([*columns, hashes[late][starts], none, none, lists], names)
 
 
 def find_repeats(
@@ -89,23 +91,20 @@ def find_repeats(
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
+            rows = batch.select(["doc", "version"])
             keys = [("doc", "ascending"), ("version", "ascending")]
-            table = table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
-            rows = table.select(["doc", "version"])
+            order = pc.sort_indices(rows, sort_keys=keys, null_placement="at_start")
+            rows = rows.take(order)
             pairs = list(zip(*(c.to_pylist() for c in rows.columns), strict=True))
             same = np.cumsum([i > 0 and pairs[i] != pairs[i - 1] for i in range(len(pairs))])
             found: list[Windows] = []
-            for start, texts in _slices(table["text"]):
+            for start, texts in _slices(batch.column("text"), order.to_numpy()):
                 owner, *rest = cut(texts)
-                found.append((owner + start, *rest))
+                found.append(((owner + start).astype(np.int32), *rest))
                 if sum(len(x[0]) for x in found) >= _WINDOWS:
-                    for part in _settle(rows, same, found, span):
-                        yield from part.to_batches(max_chunksize=1 << 17)
-                    found = []
+                    yield from _settle(rows, same, found, span)
             if found:
-                for part in _settle(rows, same, found, span):
-                    yield from part.to_batches(max_chunksize=1 << 17)
+                yield from _settle(rows, same, found, span)
 
     kind = docs.schema[key].dataType.simpleString()
     windows = (

@@ -1,6 +1,11 @@
 import random
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from martlet.llm.lines import dedup_lines, split_lines
+from martlet.llm.repeats import _settle
 from tests.llm.conftest import SENTENCES
 
 
@@ -69,3 +74,19 @@ def test_short_phrases_inside_sentences_stay(documents):
     phrase = "in the northern provinces of the old kingdom and in all of its many harbour towns along the coast"
     rows = [(1, f"Trade grew {phrase} for years."), (2, f"Nobody had expected snow {phrase} that week.")]
     assert texts(dedup_lines(documents(rows))) == dict(rows)
+
+
+def test_search_holds_little_more_than_its_windows():
+    count = 1 << 20
+    rows = pa.record_batch({"doc": [1], "version": pa.array([1], pa.int32())})
+    tracemalloc.start()
+    try:
+        at = np.arange(count, dtype=np.int32)
+        found = [(np.zeros(count, np.int32), np.arange(count), at, at)]
+        del at
+        first = next(iter(_settle(rows, np.zeros(1, np.int64), found, 3)))
+        held, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert first.num_rows < count / 8
+    assert held < 40 * count and most < 80 * count
