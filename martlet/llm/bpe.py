@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.memory import gives_back
+
 #: Contractions, letters, numbers and other signs with at most one space before
 #: them, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,6 +95,7 @@ def _blocks(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[int, _Places, pd.
                 number, size, words = number + 1, 0, _Places()
 
 
+@gives_back
 def _texts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for block, words, rows in _blocks(batches):
         yield rows[["doc_id"]].assign(
@@ -102,6 +105,7 @@ def _texts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
+@gives_back
 def _words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct words of each block, each batch sending those that it adds."""
     for block, words, rows in _blocks(batches):
@@ -163,6 +167,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    @gives_back
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = encoding(shared.value)
         for rows in batches:
@@ -179,6 +184,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "do
                     }
                 )
 
+    @gives_back
     def reassemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Rows of a block come together, its words first."""
         table, block, words, lists = TokenBytes(shared.value), None, [], None

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.llm.memory import gives_back
 from martlet.llm.scratch import Scratch
 from martlet.llm.texts import mix, shingle_hashes, word_hashes
 
@@ -132,6 +133,7 @@ def _bit_table(seeds: DataFrame) -> np.ndarray:
     return table.ravel()
 
 
+@gives_back
 def _tiled(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         tiles = [
@@ -161,6 +163,7 @@ def find_leaks(
     Rows that repeat id and text count once.
     """
 
+    @gives_back
     def hits(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = shared.value
         for rows in batches:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.components import connected_components
+from martlet.llm.memory import gives_back
 from martlet.llm.scratch import Scratch
 from martlet.llm.texts import shingle_hashes, word_hashes
 
@@ -52,6 +53,7 @@ def _token_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         yield np.unique(shingle_hashes(words, WORDS))
 
 
+@gives_back
 def _summaries(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Size and signature of each set."""
     for rows in batches:
@@ -59,6 +61,7 @@ def _summaries(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rows[["doc_id"]].assign(size=[x[0] for x in found], signature=[x[1] for x in found])
 
 
+@gives_back
 def _first_tokens(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The first tokens by hash of each set; equal sets of a task count once."""
     seen: set[int] = set()
@@ -74,6 +77,7 @@ def _first_tokens(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(found, columns=["signature", "tokens"])
 
 
+@gives_back
 def _whole_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for start in range(0, len(rows), 2000):

@@ -13,6 +13,8 @@ three sentences or LEAST_WORDS words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlet.llm.memory import gives_back
 from martlet.llm.repeats import Windows, find_repeats, places, with_marks
 from martlet.llm.scratch import Scratch
 from martlet.llm.texts import mix, shingle_hashes, word_places
@@ -124,12 +127,14 @@ def _rewrite(text: str, places: np.ndarray, skipped: np.ndarray) -> tuple[str, i
 
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
-def _without(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
-    rows = [
-        (text, 0) if text is None or of is None else _rewrite(text, *places(of))
-        for text, of in zip(texts, marks, strict=True)
-    ]
-    return pd.DataFrame(rows, columns=["text", "removed"])
+@gives_back
+def _without(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for texts, marks in columns:
+        rows = [
+            (text, 0) if text is None or of is None else _rewrite(text, *places(of))
+            for text, of in zip(texts, marks, strict=True)
+        ]
+        yield pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.llm.memory import gives_back
+
 #: Of some texts, in text order: number of the text, 64-bit hash, 32-bit hash, place in the text.
 Windows = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 #: Characters cut into windows at a time, windows compared within a task, and rows returned at a
@@ -89,6 +91,7 @@ def find_repeats(
     overlap the first occurrence in the same text leave its `span` units alone.
     """
 
+    @gives_back
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.select(["doc", "version"])
